@@ -53,24 +53,38 @@ def size_rows(listings: DataFrame) -> DataFrame:
     return Z.with_size_availability(df)
 
 
-def enrich_listings(listings: DataFrame, aliases: DataFrame, dedup_key: str | None = "request_id",
-                    extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Raw listings to the enriched listing-size table.
+def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None = "request_id",
+                  extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct listing rows, scored and classified, with the columns the size stage needs.
 
-    Steps: remove copies (``dedup_key`` identifies a whole row; None compares
-    every column), score availability and classify at listing grain, explode
-    the offered sizes, drop non-band and unknown sizes, drop sizes excluded
-    for bras, flag Extra Large rows of poorly stocked listings.  Only the
-    columns the job needs are read, so the scan prunes the rest and the
+    ``dedup_key`` identifies a whole row (None compares every column).  Only
+    the columns the job needs are read, so the scan prunes the rest and the
     deduplication shuffle carries narrow rows.
     """
     wanted = list(dict.fromkeys(LISTING_INPUT_COLUMNS + tuple(extra_columns)))
     present = [c for c in wanted if c in listings.columns]
     base = listings.select(*present) if dedup_key is not None else listings
     distinct = dedup_rows(base, dedup_key)
-    listing_level = classified_listings(scored_listings(distinct), aliases)
-    rows = size_rows(listing_level)
+    classified = classified_listings(scored_listings(distinct), aliases)
+    return classified.drop("description", "total_sizes", "available_size", "mrp")
+
+
+def size_level(listing_rows: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Explode listing rows to sizes; drop non-band, unknown and bra-excluded sizes; flag sanctions."""
+    rows = size_rows(listing_rows)
     rows = Z.filter_sizes(rows)
     rows = Z.exclude_category_sizes(rows)
     rows = A.with_segment_sanction(rows)
     return rows.select(*ENRICHED_COLUMNS, *extra_columns)
+
+
+def enrich_listings(listings: DataFrame, aliases: DataFrame, dedup_key: str | None = "request_id",
+                    extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Raw listings to the enriched listing-size table.
+
+    Steps: remove copies, score availability and classify at listing grain
+    (once per listing, before the explode multiplies rows), explode the
+    offered sizes, drop non-band and unknown sizes, drop sizes excluded for
+    bras, flag Extra Large rows of poorly stocked listings.
+    """
+    return size_level(listing_level(listings, aliases, dedup_key, extra_columns), extra_columns)

@@ -11,14 +11,18 @@ from shelfspark import presets
 from shelfspark.functions.numbers import PLAIN_NUMBER_PATTERN
 
 
-def null_profile(df: DataFrame) -> DataFrame:
+def null_profile(df: DataFrame, row_count: str | None = None) -> DataFrame:
     """One row with the NULL count of every top-level column, under the same name.
 
     Empty strings, empty arrays and NaN are not NULL.  One global aggregate:
     each task counts its rows and only the partial counts are shuffled.
-    Empty input gives one row of zeros.
+    Empty input gives one row of zeros.  ``row_count`` names an extra column
+    holding the number of rows, computed in the same scan.
     """
-    return df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).cast("long").alias(c) for c in df.columns])
+    counts = [F.count_if(F.col(f"`{c}`").isNull()).cast("long").alias(c) for c in df.columns]
+    if row_count is not None:
+        counts.append(F.count(F.lit(1)).cast("long").alias(row_count))
+    return df.agg(*counts)
 
 
 def dedup_rows(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:

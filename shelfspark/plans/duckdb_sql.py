@@ -286,3 +286,11 @@ FROM (SELECT {group_cols}, count(*) AS n_rows FROM {source} GROUP BY {group_cols
 INVENTORY_SIZE_SHARE_SQL = _with(ENRICHED_CTE, _share("size_group", "enriched"))
 
 SIZE_MIX_SQL = INVENTORY_SIZE_SHARE_SQL
+
+RETAILER_SANCTIONS_SQL = _with(ENRICHED_CTE, """
+SELECT retailer, count(*) FILTER (WHERE Warning_Sanction = 'Sanction') AS n_sanctions,
+  count(*) FILTER (WHERE Warning_Sanction = 'Warning') AS n_warnings
+FROM enriched GROUP BY retailer""")
+
+BRA_FEATURE_SHARE_SQL = _with(ENRICHED_CTE + """,
+bras AS (SELECT subcategory FROM enriched WHERE category = 'Bras')""", _share("subcategory", "bras"))

@@ -30,3 +30,25 @@ def brand_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw landing JSON lines of a later scrape drop."""
     return read_table(spark, base_dir, "listing_json")
+
+
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
+
+    Reading the stored copy cuts the lineage: later actions start from the
+    files instead of recomputing the plan, and a lost executor costs a
+    re-read, not a recomputation from the raw input.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_bucketed(df: DataFrame, path: str, table_name: str, column: str, buckets: int) -> DataFrame:
+    """Store ``df`` hash-bucketed and sorted on ``column`` as a catalog table at ``path``.
+
+    Later joins and aggregations on ``column`` between projections of this
+    table read matching buckets in the same task and need no shuffle.
+    """
+    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, column).sortBy(column)
+       .option("path", path).saveAsTable(table_name))
+    return df.sparkSession.table(table_name)
