@@ -294,3 +294,104 @@ FROM enriched GROUP BY retailer""")
 
 BRA_FEATURE_SHARE_SQL = _with(ENRICHED_CTE + """,
 bras AS (SELECT subcategory FROM enriched WHERE category = 'Bras')""", _share("subcategory", "bras"))
+
+_PRICE = f"CASE WHEN regexp_matches(trim(mrp, ' '), '{_PLAIN}') THEN TRY_CAST(trim(mrp, ' ') AS DOUBLE) END"
+_CLEAN = ("regexp_replace(regexp_replace(regexp_replace(t, '\\s+', '', 'g'), '\\(.*?\\)', '', 'g'), "
+          "'[^a-zA-Z0-9]', '', 'g')")
+
+LATEST_CTE = """
+latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM listings)
+  QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC, loaded_at DESC,
+                                                           request_id DESC) = 1)"""
+
+LISTING_LATEST_STATE_SQL = _with(LATEST_CTE, "SELECT * FROM latest")
+
+PRICE_CHANGE_EVENTS_SQL = f"""
+WITH q AS (
+  SELECT listing_id, request_id, scraped_at, {_PRICE} AS price
+  FROM (SELECT DISTINCT listing_id, request_id, scraped_at, mrp FROM listings)),
+r AS (
+  SELECT *, lag(price) OVER (PARTITION BY listing_id ORDER BY scraped_at, request_id) AS old_price
+  FROM q WHERE price IS NOT NULL)
+SELECT listing_id, request_id, scraped_at, old_price, price AS new_price,
+  CASE WHEN old_price <> 0 THEN 100.0 * (price - old_price) / old_price END AS pct_change
+FROM r WHERE old_price IS NOT NULL AND price <> old_price"""
+
+AVAILABILITY_CHANGE_EVENTS_SQL = f"""
+WITH s AS (
+  SELECT listing_id, request_id, scraped_at,
+    list_sort(list_distinct(list_filter(list_transform(
+      coalesce(regexp_split_to_array(available_size, ',\\s*'), []), lambda t: {_CLEAN}), lambda t: t <> '')))
+      AS avail
+  FROM (SELECT DISTINCT listing_id, request_id, scraped_at, available_size FROM listings)),
+r AS (
+  SELECT *, lag(avail) OVER w AS prev_avail, lag(scraped_at) OVER w AS prev_scraped_at
+  FROM s WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at, request_id))
+SELECT listing_id, scraped_at, request_id, prev_scraped_at,
+  list_sort(list_filter(avail, lambda x: NOT list_contains(prev_avail, x))) AS added,
+  list_sort(list_filter(prev_avail, lambda x: NOT list_contains(avail, x))) AS removed
+FROM r WHERE prev_scraped_at IS NOT NULL AND avail <> prev_avail"""
+
+CATEGORY_PRICE_SUMMARY_SQL = _with(LATEST_CTE, f"""
+SELECT category, count(*) AS n_listings, count(price) AS n_priced, min(price) AS min_price,
+  max(price) AS max_price, avg(price) AS avg_price, median(price) AS median_price
+FROM (SELECT {_category_sql()} AS category, {_PRICE} AS price FROM latest)
+GROUP BY category""")
+
+TOP_BRANDS_PER_RETAILER_SQL = _with(LATEST_CTE, """
+SELECT retailer, brand_name, n_listings, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT retailer, brand_name, n_listings, rank() OVER (PARTITION BY retailer ORDER BY n_listings DESC) AS rnk
+  FROM (
+    SELECT retailer, brand_name, count(DISTINCT listing_id) AS n_listings FROM (
+      SELECT l.listing_id, l.retailer,
+        CASE WHEN a.alias_key IS NOT NULL THEN a.brand_name ELSE lower(trim(l.brand_name, ' ')) END AS brand_name
+      FROM latest l LEFT JOIN brand_aliases a ON lower(trim(l.brand_name, ' ')) = a.alias_key)
+    WHERE retailer IS NOT NULL AND brand_name IS NOT NULL
+    GROUP BY retailer, brand_name))
+WHERE rnk <= 5""")
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT retailer, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, count(*) AS n_late,
+  max((epoch_us(loaded_at) - epoch_us(scraped_at)) / 3600000000.0) AS max_delay_hours
+FROM (SELECT DISTINCT request_id, retailer, scraped_at, loaded_at FROM listings)
+WHERE epoch_us(loaded_at) - epoch_us(scraped_at) > 24 * 3600000000
+GROUP BY 1, 2"""
+
+DAILY_RETAILER_AVAILABILITY_SQL = _with(LISTING_CTE, """
+, daily AS (
+  SELECT retailer, CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) AS scrape_date, count(*) AS n_fetches,
+    avg(availability_percentage) AS avg_ratio, count(*) FILTER (WHERE status = 'Sanction') AS n_sanction
+  FROM lst WHERE total_sizes IS NOT NULL GROUP BY 1, 2)
+SELECT *, avg(avg_ratio) OVER (PARTITION BY retailer ORDER BY scrape_date
+  RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS avg_ratio_7d
+FROM daily""")
+
+RETAILER_AVAILABILITY_SCORECARD_SQL = _with(LISTING_CTE, """
+SELECT retailer, count(*) AS n_fetches, count(*) FILTER (WHERE status = 'Sanction') AS n_sanction,
+  count(*) FILTER (WHERE status = 'Warning') AS n_warning, count(*) FILTER (WHERE status = 'OK') AS n_ok,
+  (count(*) FILTER (WHERE status = 'Sanction')) / count(*) AS sanction_rate
+FROM lst WHERE total_sizes IS NOT NULL GROUP BY retailer""")
+
+BRAND_SIZE_GROUP_MIX_SQL = _with(ENRICHED_CTE, """
+SELECT brand_name, size_group, count(*) AS n_rows, count(*) FILTER (WHERE is_available = 1) AS n_available,
+  (count(*) FILTER (WHERE is_available = 1)) / count(*) AS available_share
+FROM enriched GROUP BY brand_name, size_group""")
+
+STATUS_CUBE_SQL = _with(ENRICHED_CTE, """
+SELECT retailer, category, size_group, CAST(grouping(retailer) AS INTEGER) AS g_retailer,
+  CAST(grouping(category) AS INTEGER) AS g_category, CAST(grouping(size_group) AS INTEGER) AS g_size_group,
+  count(*) AS n_rows, count(*) FILTER (WHERE status = 'Sanction') AS n_sanction,
+  count(*) FILTER (WHERE status = 'Warning') AS n_warning
+FROM enriched GROUP BY CUBE (retailer, category, size_group)""")
+
+EXTRA_LARGE_SHORTFALL_SQL = _with(ENRICHED_CTE, """
+SELECT *, CASE WHEN xl_rows > 0 AND other_rows > 0
+  THEN xl_unavailable / xl_rows - other_unavailable / other_rows END AS gap
+FROM (
+  SELECT retailer,
+    count(*) FILTER (WHERE size_group = 'Extra Large') AS xl_rows,
+    count(*) FILTER (WHERE size_group = 'Extra Large' AND is_available = 0) AS xl_unavailable,
+    count(*) FILTER (WHERE size_group <> 'Extra Large') AS other_rows,
+    count(*) FILTER (WHERE size_group <> 'Extra Large' AND is_available = 0) AS other_unavailable
+  FROM enriched GROUP BY retailer)""")

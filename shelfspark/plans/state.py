@@ -192,7 +192,8 @@ def approx_distinct_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     tokens = df.select("retailer", "listing_id",
                        F.explode(split_size_list(F.col("total_sizes"))).alias("raw_token"))
     tokens = tokens.withColumn("size", clean_size_token(F.col("raw_token")))
-    sketches = tokens.groupBy("retailer").agg(F.hll_sketch_agg("size", 14).alias("_s"),
+    # The sketch ignores empty strings, but '' is a real cleaned size: prefix every value.
+    sketches = tokens.groupBy("retailer").agg(F.hll_sketch_agg(F.concat(F.lit("#"), "size"), 14).alias("_s"),
                                               F.hll_sketch_agg("listing_id", 14).alias("_l"))
     return sketches.select("retailer", F.hll_sketch_estimate("_s").alias("approx_sizes"),
                            F.hll_sketch_estimate("_l").alias("approx_listings"))

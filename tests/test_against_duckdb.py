@@ -6,6 +6,8 @@ import pytest
 
 from shelfspark.plans import catalog as C
 from shelfspark.plans import duckdb_sql as Q
+from shelfspark.plans import reports as R
+from shelfspark.plans import state as S
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -37,6 +39,17 @@ CASES = {
     "listing_validation_quarantine": (C.listing_validation_quarantine, Q.LISTING_VALIDATION_QUARANTINE_SQL),
     "listings_enriched": (C.listings_enriched, Q.LISTINGS_ENRICHED_SQL),
     "inventory_size_share": (C.inventory_size_share, Q.INVENTORY_SIZE_SHARE_SQL),
+    "listing_latest_state": (S.listing_latest_state, Q.LISTING_LATEST_STATE_SQL),
+    "price_change_events": (S.price_change_events, Q.PRICE_CHANGE_EVENTS_SQL),
+    "availability_change_events": (S.availability_change_events, Q.AVAILABILITY_CHANGE_EVENTS_SQL),
+    "category_price_summary": (S.category_price_summary, Q.CATEGORY_PRICE_SUMMARY_SQL),
+    "top_brands_per_retailer": (S.top_brands_per_retailer, Q.TOP_BRANDS_PER_RETAILER_SQL),
+    "late_arrival_report": (R.late_arrival_report, Q.LATE_ARRIVAL_REPORT_SQL),
+    "daily_retailer_availability": (R.daily_retailer_availability, Q.DAILY_RETAILER_AVAILABILITY_SQL),
+    "retailer_availability_scorecard": (R.retailer_availability_scorecard, Q.RETAILER_AVAILABILITY_SCORECARD_SQL),
+    "brand_size_group_mix": (R.brand_size_group_mix, Q.BRAND_SIZE_GROUP_MIX_SQL),
+    "status_cube": (R.status_cube, Q.STATUS_CUBE_SQL),
+    "extra_large_shortfall": (R.extra_large_shortfall, Q.EXTRA_LARGE_SHORTFALL_SQL),
 }
 
 
