@@ -119,7 +119,7 @@ tk AS (
 tx AS (SELECT * FROM tk WHERE NOT coalesce(size IN ({_BRA_SIZES}) AND category_x IN ({_BRA_CATS}), FALSE)
        AND NOT (size IN ({_BRA_SIZES}) AND category_x IS NULL)),
 enriched AS (
-  SELECT request_id, size_pos, listing_id, retailer,
+  SELECT request_id, size_pos, listing_id, retailer, scraped_at,
     CASE WHEN a.alias_key IS NOT NULL THEN a.brand_name ELSE tx.brand_key END AS brand_name,
     CASE WHEN a.alias_key IS NOT NULL THEN a.sub_brand_name ELSE '' END AS sub_brand_name,
     product_name, color, {_color_sql()} AS color_group,
@@ -273,7 +273,12 @@ SELECT request_id, listing_id, reasons FROM (
   FROM (SELECT DISTINCT * FROM listings))
 WHERE len(reasons) > 0"""
 
-LISTINGS_ENRICHED_SQL = _with(ENRICHED_CTE, "SELECT * FROM enriched")
+LISTINGS_ENRICHED_SQL = _with(ENRICHED_CTE, """
+SELECT request_id, size_pos, listing_id, retailer, brand_name, sub_brand_name, product_name, color,
+  color_group, category, subcategory, size, size_number, size_letter, size_group, is_available,
+  total_offered_items, available_items, availability_percentage, status, Warning_Sanction, rating,
+  review_count, sales_amount
+FROM enriched""")
 
 
 def _share(group_cols: str, source: str, partition: str = "") -> str:
