@@ -45,12 +45,8 @@ def classified_listings(listings: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def size_rows(listings: DataFrame) -> DataFrame:
-    """Explode offered sizes and add cleaned token, parts, group and availability flag."""
-    df = Z.explode_sizes(listings)
-    df = Z.with_clean_size(df)
-    df = Z.with_size_parts(df)
-    df = Z.with_size_group(df)
-    return Z.with_size_availability(df)
+    """Explode offered sizes with cleaned token, parts, group, availability and non-band flag."""
+    return Z.explode_size_entries(listings)
 
 
 def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None = "request_id",
@@ -71,8 +67,7 @@ def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None
 
 def size_level(listing_rows: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Explode listing rows to sizes; drop non-band, unknown and bra-excluded sizes; flag sanctions."""
-    rows = size_rows(listing_rows)
-    rows = Z.filter_sizes(rows)
+    rows = Z.keep_band_sizes(size_rows(listing_rows))
     rows = Z.exclude_category_sizes(rows)
     rows = A.with_segment_sanction(rows)
     return rows.select(*ENRICHED_COLUMNS, *extra_columns)

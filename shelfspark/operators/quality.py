@@ -28,15 +28,20 @@ def null_profile(df: DataFrame, row_count: str | None = None) -> DataFrame:
 def dedup_rows(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:
     """Remove rows that are equal in every column; NULLs compare equal.
 
-    ``key`` names columns that already identify a whole row (for listings,
-    ``request_id``: rows with equal request ids are copies).  Deduplicating on
-    the key gives the same rows while hashing and sorting far less.  Spark
-    combines copies map-side before the shuffle, so a row delivered millions
-    of times costs one shuffled record per task.
+    ``key`` names columns that identify a whole row of the source table (for
+    listings, ``request_id``: rows with equal request ids are copies).  With
+    a key, ``df`` may be a column subset of the source that includes the
+    key: its distinct rows are then exactly the projections of the source's
+    distinct rows, so callers prune columns before the shuffle.  The
+    distinct is a hash aggregate that combines copies map-side, so a row
+    delivered millions of times costs one shuffled record per task.
     """
-    if key is None:
-        return df.dropDuplicates()
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
+    if key is not None:
+        keys = [key] if isinstance(key, str) else list(key)
+        missing = [k for k in keys if k not in df.columns]
+        if missing:
+            raise ValueError(f"deduplication key columns {missing} are not in the DataFrame")
+    return df.dropDuplicates()
 
 
 def dedup_audit(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:

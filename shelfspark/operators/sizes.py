@@ -121,3 +121,37 @@ def available_not_offered(df: DataFrame, offered: str = "offered_sizes",
                      F.posexplode(available).alias("avail_pos", "token"))
     missing = F.coalesce(~F.array_contains(F.col("_offered"), F.col("token")), F.lit(True))
     return base.filter(missing).select(keep[0], "avail_pos", "token", *keep[1:])
+
+
+def size_entries(offered: str = "offered_sizes", available: str = "available_sizes"):
+    """Column: per offered token, a struct of position, raw token, cleaned size, parts, group and flags.
+
+    Each step is its own ``transform`` over the array, so every expression
+    is evaluated once per token.  Exploding this array (``inline``) after
+    the fact means a later filter on size columns cannot be pushed below
+    the explode and re-evaluate the cleaning regexes for each predicate.
+    """
+    cleaned = F.transform(F.col(offered), lambda x, i: F.struct(
+        i.alias("size_pos"), x.alias("raw_token"), S.clean_size_token(x).alias("size")))
+    parsed = F.transform(cleaned, lambda e: F.struct(
+        e["size_pos"].alias("size_pos"), e["raw_token"].alias("raw_token"), e["size"].alias("size"),
+        S.size_number(e["size"]).alias("size_number"), S.size_letter(e["size"]).alias("size_letter")))
+    return F.transform(parsed, lambda e: F.struct(
+        e["size_pos"].alias("size_pos"), e["raw_token"].alias("raw_token"), e["size"].alias("size"),
+        e["size_number"].alias("size_number"), e["size_letter"].alias("size_letter"),
+        S.size_group(e["size"], e["size_number"]).alias("size_group"),
+        F.when(F.array_contains(F.col(available), e["size"]), F.lit(1)).otherwise(F.lit(0)).alias("is_available"),
+        S.is_non_band(e["size"]).alias("_non_band")))
+
+
+def explode_size_entries(df: DataFrame, offered: str = "offered_sizes",
+                         available: str = "available_sizes") -> DataFrame:
+    """One row per offered token with size_pos, raw_token, size, size_number, size_letter,
+    size_group, is_available and the non-band flag ``_non_band``."""
+    others = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(*others, F.inline(size_entries(offered, available)))
+
+
+def keep_band_sizes(df: DataFrame) -> DataFrame:
+    """The size filter on exploded entries: drop non-band tokens, then unknown groups."""
+    return df.filter(~F.col("_non_band") & (F.col("size_group") != presets.UNKNOWN_SIZE_GROUP)).drop("_non_band")

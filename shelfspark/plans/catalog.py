@@ -33,10 +33,9 @@ def distinct_listings(spark: SparkSession, base_dir: str, columns: tuple[str, ..
 
 
 def _size_tokens(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Offered size tokens of distinct listing rows, cleaned and parsed."""
+    """Offered size tokens of distinct listing rows: cleaned, parsed, grouped and flagged."""
     df = distinct_listings(spark, base_dir, ("total_sizes", "available_size") + extra)
-    df = Z.explode_sizes(Z.with_size_lists(df))
-    return Z.with_size_parts(Z.with_clean_size(df))
+    return Z.explode_size_entries(Z.with_size_lists(df))
 
 
 # ---------------------------------------------------------------- raw-row quality
@@ -89,25 +88,24 @@ def parse_size_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def size_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size group of every cleaned token, before any filter."""
-    df = Z.with_size_group(_size_tokens(spark, base_dir))
-    return df.select(LISTING_KEY, "size_pos", "size", "size_group")
+    return _size_tokens(spark, base_dir).select(LISTING_KEY, "size_pos", "size", "size_group")
 
 
 def filter_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band-style tokens with a known size group."""
-    df = Z.filter_sizes(Z.with_size_group(_size_tokens(spark, base_dir)))
+    df = Z.keep_band_sizes(_size_tokens(spark, base_dir))
     return df.select(LISTING_KEY, "size_pos", "size", "size_number", "size_letter", "size_group")
 
 
 def size_availability(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each cleaned offered size is among the raw available tokens."""
-    df = Z.with_size_availability(_size_tokens(spark, base_dir))
-    return df.select(LISTING_KEY, "size_pos", "size", "is_available")
+    return _size_tokens(spark, base_dir).select(LISTING_KEY, "size_pos", "size", "is_available")
 
 
 def size_token_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cleaned size value with frequency, group and what the size filter does with it."""
-    return Z.size_token_vocabulary(_size_tokens(spark, base_dir).select("size"))
+    df = Z.explode_sizes(Z.with_size_lists(distinct_listings(spark, base_dir, ("total_sizes", "available_size"))))
+    return Z.size_token_vocabulary(Z.with_clean_size(df).select("size"))
 
 
 def available_not_offered(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,9 +141,7 @@ def availability_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_sanction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing Warning or Sanction carried onto its Extra Large size rows."""
     df = scored_listings(distinct_listings(spark, base_dir, ("total_sizes", "available_size")))
-    df = Z.explode_sizes(df)
-    df = Z.filter_sizes(Z.with_size_group(Z.with_size_parts(Z.with_clean_size(df))))
-    df = A.with_segment_sanction(df)
+    df = A.with_segment_sanction(Z.keep_band_sizes(Z.explode_size_entries(df)))
     return df.select(LISTING_KEY, "size_pos", "size_group", "status", "Warning_Sanction")
 
 
@@ -193,8 +189,7 @@ def exclude_category_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filtered size rows minus sizes excluded for bras and bralettes."""
     df = T.with_category(distinct_listings(spark, base_dir, ("total_sizes", "available_size",
                                                              "product_name", "category")))
-    df = Z.explode_sizes(Z.with_size_lists(df))
-    df = Z.filter_sizes(Z.with_size_group(Z.with_size_parts(Z.with_clean_size(df))))
+    df = Z.keep_band_sizes(Z.explode_size_entries(Z.with_size_lists(df)))
     df = Z.exclude_category_sizes(df)
     return df.select(LISTING_KEY, "size_pos", "size", "category")
 
