@@ -12,6 +12,8 @@ from shelfspark.operators.joins import broadcast_if_small
 
 # Target rows per numbering bucket: one sort task handles about this many rows.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Offsets tables up to this many rows (16 bytes each) are broadcast.
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def dense_keys(df: DataFrame, order_cols: Sequence[str], key: str = "row_key",
@@ -35,30 +37,40 @@ def dense_keys(df: DataFrame, order_cols: Sequence[str], key: str = "row_key",
     # One row per bucket: the running sum is over ceil(N / rows_per_bucket) rows, not over the data.
     offsets = counts.select(
         "_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
+    # The offsets table has exactly `buckets` rows, so its size is known without counting it.
+    if buckets <= MAX_BROADCAST_BUCKETS:
+        offsets = F.broadcast(offsets)
     numbered = with_bucket.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols)))
-    keyed = numbered.join(broadcast_if_small(offsets), "_bucket")
+    keyed = numbered.join(offsets, "_bucket")
     return keyed.withColumn(key, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_bucket", "_rn", "_offset")
 
 
-def entity_keys(df: DataFrame, entity_cols: Sequence[str], key: str,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, DataFrame]:
-    """Number the distinct tuples of ``entity_cols`` 1..K and attach the key to every row.
+def number_entities(df: DataFrame, entity_cols: Sequence[str], key: str,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Dimension table: each distinct tuple of ``entity_cols`` once, numbered 1..K in ``key``.
 
-    Returns ``(rows_with_key, dimension)``.  NULLs count as equal values.  The
-    distinct step combines repeats map-side, so a tuple that holds a third of
-    all rows costs one record per task in the shuffle.  The dimension is
-    broadcast back only when its size is checked small; otherwise the
-    null-safe equi-join shuffles and AQE splits skewed key partitions.
+    The distinct step combines repeats map-side, so a tuple that holds a
+    third of all rows costs one record per task in the shuffle.  NULLs count
+    as equal values.
     """
-    dim = dense_keys(df.select(*entity_cols).distinct(), entity_cols, key, rows_per_bucket)
-    # The dimension comes from the same lineage as df: rename its columns so
+    return dense_keys(df.select(*entity_cols).distinct(), entity_cols, key, rows_per_bucket)
+
+
+def attach_key(df: DataFrame, dim: DataFrame, entity_cols: Sequence[str], key: str) -> DataFrame:
+    """Add the dimension's ``key`` to every row of ``df`` by a null-safe equi-join on ``entity_cols``.
+
+    The dimension is broadcast only when its size is checked small;
+    otherwise the join shuffles both sides and AQE splits skewed key
+    partitions (the dimension side has one row per key, so a hot tuple
+    costs little).
+    """
+    # The dimension may come from the same lineage as df: rename its columns so
     # the join condition cannot collapse into a trivially true self-comparison.
     renamed = dim.select(*[F.col(f"`{c}`").alias(f"_dim_{i}") for i, c in enumerate(entity_cols)],
                          F.col(key).alias("_dim_key"))
     small = broadcast_if_small(renamed)
     cond = [F.col(f"`{c}`").eqNullSafe(F.col(f"_dim_{i}")) for i, c in enumerate(entity_cols)]
-    joined = (df.join(small, cond, "inner")
-                .drop(*[f"_dim_{i}" for i in range(len(entity_cols))])
-                .withColumnRenamed("_dim_key", key))
-    return joined, dim
+    return (df.join(small, cond, "inner")
+              .drop(*[f"_dim_{i}" for i in range(len(entity_cols))])
+              .withColumnRenamed("_dim_key", key))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.keys import dense_keys, entity_keys
+from shelfspark.operators.keys import attach_key, dense_keys, number_entities
 
 # Table columns, in output order.
 DIM_PRODUCT_COLUMNS = ("brand_name", "sub_brand_name", "color", "product_name", "category",
@@ -32,20 +34,27 @@ def row_grain_keys(enriched: DataFrame, identity=ROW_IDENTITY) -> DataFrame:
     return keyed.withColumns({k: F.col("row_key") for k in KEY_COLUMNS})
 
 
-def entity_grain_keys(enriched: DataFrame, identity=ROW_IDENTITY) -> tuple[DataFrame, dict[str, DataFrame]]:
+def entity_grain_keys(enriched: DataFrame, identity=ROW_IDENTITY,
+                      store: Callable[[DataFrame, str], DataFrame] | None = None,
+                      ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Entity grain: each dimension numbers its distinct tuples; facts are numbered per row.
 
+    Each dimension is numbered straight from ``enriched`` and, when
+    ``store`` is given, stored before the keys are attached, so attaching
+    reads three small stored tables instead of recomputing their plans.
     Returns the keyed rows and the three dimension tables.
     """
+    entities = (("dim_product", PRODUCT_ENTITY, "product_id", DIM_PRODUCT_COLUMNS),
+                ("dim_retailer", RETAILER_ENTITY, "retailer_id", DIM_RETAILER_COLUMNS),
+                ("dim_size", SIZE_ENTITY, "size_id", DIM_SIZE_COLUMNS))
     keyed = dense_keys(enriched, identity, "sales_id")
-    keyed, dim_product = entity_keys(keyed, PRODUCT_ENTITY, "product_id")
-    keyed, dim_retailer = entity_keys(keyed, RETAILER_ENTITY, "retailer_id")
-    keyed, dim_size = entity_keys(keyed, SIZE_ENTITY, "size_id")
-    dims = {
-        "dim_product": dim_product.select(*DIM_PRODUCT_COLUMNS),
-        "dim_retailer": dim_retailer.select(*DIM_RETAILER_COLUMNS),
-        "dim_size": dim_size.select(*DIM_SIZE_COLUMNS),
-    }
+    dims = {}
+    for name, cols, key, out_cols in entities:
+        dim = number_entities(enriched, cols, key).select(*out_cols)
+        if store is not None:
+            dim = store(dim, name)
+        dims[name] = dim
+        keyed = attach_key(keyed, dim, cols, key)
     return keyed, dims
 
 

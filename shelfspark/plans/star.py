@@ -68,12 +68,13 @@ def run_catalog_job(spark: SparkSession, listings: DataFrame, aliases: DataFrame
     profile = profile_tbl.drop("_n_rows")
 
     listing_rows = tables.write_parquet(listing_level(listings, aliases), os.path.join(out_dir, "listing_level"))
-    n_before = profile_tbl.select("_n_rows")
-    n_after = listing_rows.agg(F.count(F.lit(1)).cast("long").alias("n_after"))
+    # Two scalars from stored tables: the raw count from the profile row, the distinct count
+    # from the stored listing level (a metadata-only count).
+    n_before = profile_tbl.select("_n_rows").first()[0]
+    n_after = listing_rows.count()
     audit = tables.write_parquet(
-        n_before.crossJoin(n_after).select(
-            F.col("_n_rows").alias("n_before"), "n_after",
-            (F.col("_n_rows") - F.col("n_after")).alias("n_removed")),
+        spark.createDataFrame([(n_before, n_after, n_before - n_after)],
+                              "n_before bigint, n_after bigint, n_removed bigint"),
         os.path.join(out_dir, "dedup_audit"))
 
     enriched = tables.write_parquet(size_level(listing_rows), os.path.join(out_dir, "listings_enriched"))
@@ -192,9 +193,8 @@ def catalog_entity_star(spark: SparkSession, base_dir: str) -> DataFrame:
         listing_level(tables.listings(spark, base_dir), tables.brand_aliases(spark, base_dir)),
         os.path.join(out_dir, "listing_level"))
     enriched = tables.write_parquet(size_level(listing_rows), os.path.join(out_dir, "listings_enriched"))
-    keyed, dims = ST.entity_grain_keys(enriched)
+    keyed, _ = ST.entity_grain_keys(
+        enriched, store=lambda df, name: tables.write_parquet(df, os.path.join(out_dir, name)))
     keyed = tables.write_parquet(keyed, os.path.join(out_dir, "keyed"))
-    for name, dim in dims.items():
-        tables.write_parquet(dim, os.path.join(out_dir, name))
     tables.write_parquet(ST.fact_table(keyed), os.path.join(out_dir, "fact_product_sales"))
     return keyed.select(*ENTITY_STAR_COLUMNS)
