@@ -25,6 +25,12 @@ LISTING_INPUT_COLUMNS = (
 )
 
 
+def content_id(df: DataFrame):
+    """Column: SHA-256 of the whole row as JSON (NULLs kept), equal exactly for equal rows."""
+    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    return F.sha2(row, 256)
+
+
 def scored_listings(listings: DataFrame) -> DataFrame:
     """Listing-grain availability: split lists, counts, ratio and status (no explode)."""
     return A.with_availability(A.with_list_counts(Z.with_size_lists(listings)))
@@ -57,6 +63,10 @@ def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None
     the columns the job needs are read, so the scan prunes the rest and the
     deduplication shuffle carries narrow rows.
     """
+    if dedup_key is not None and dedup_key not in listings.columns:
+        # No fetch id in the input: identify each whole row by a hash of its content,
+        # so equal rows share an id and the size rows still get a stable identity.
+        listings = listings.withColumn(dedup_key, content_id(listings))
     wanted = list(dict.fromkeys(LISTING_INPUT_COLUMNS + tuple(extra_columns)))
     present = [c for c in wanted if c in listings.columns]
     base = listings.select(*present) if dedup_key is not None else listings
