@@ -85,3 +85,15 @@ def split_valid(df: DataFrame, max_review_count: int = presets.MAX_REVIEW_COUNT)
     accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
     quarantined = checked.filter(F.size("reasons") > 0)
     return accepted, quarantined
+
+
+def store_validated(df: DataFrame, out_dir: str, max_review_count: int = presets.MAX_REVIEW_COUNT) -> None:
+    """Check every row once and write accepted and quarantined rows apart.
+
+    One write partitioned by ``outcome``: ``outcome=accepted`` holds rows
+    passing every check, ``outcome=quarantined`` the failing rows with their
+    ``reasons``.
+    """
+    checked = validation_reasons(df, max_review_count)
+    outcome = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantined"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)

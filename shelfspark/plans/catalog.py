@@ -203,18 +203,17 @@ def unmapped_brand_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct listing rows failing a required-field check, with the sorted reasons.
 
-    Accepted and quarantined rows are written to separate tables; the
-    returned DataFrame reads the quarantine table back.
+    Accepted and quarantined rows are written apart in one pass; the
+    returned DataFrame reads the quarantine folder back.
     """
-    from shelfspark.operators.quality import split_valid
-
-    df = distinct_listings(spark, base_dir)
-    accepted, quarantined = split_valid(df)
-    accepted_dir = new_output_dir(spark, "listings_accepted")
-    quarantine_dir = new_output_dir(spark, "listings_quarantine")
-    accepted.write.mode("overwrite").parquet(accepted_dir)
-    quarantined.write.mode("overwrite").parquet(quarantine_dir)
-    return spark.read.parquet(quarantine_dir).select(LISTING_KEY, "listing_id", "reasons")
+    from shelfspark.operators.quality import store_validated, validation_reasons
+
+    out = new_output_dir(spark, "listing_validation")
+    rows = distinct_listings(spark, base_dir)
+    store_validated(rows, out)
+    schema = validation_reasons(rows).schema
+    quarantined = tables.read_parquet_or_empty(spark, f"{out}/outcome=quarantined", schema)
+    return quarantined.select(LISTING_KEY, "listing_id", "reasons")
 
 
 # ---------------------------------------------------------------- enriched table

@@ -68,10 +68,7 @@ def json_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_drop(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse the landing lines; store accepted records and quarantined lines as two tables."""
-    accepted, rejected = landing.ingest_listing_lines(tables.listing_json(spark, base_dir))
-    acc = tables.write_parquet(accepted, os.path.join(out_dir, "accepted"))
-    rej = tables.write_parquet(rejected, os.path.join(out_dir, "quarantine"))
-    return acc, rej
+    return landing.store_ingest(tables.listing_json(spark, base_dir), out_dir)
 
 
 def listing_json_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

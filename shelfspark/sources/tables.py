@@ -52,3 +52,13 @@ def write_bucketed(df: DataFrame, path: str, table_name: str, column: str, bucke
     (df.write.mode("overwrite").format("parquet").bucketBy(buckets, column).sortBy(column)
        .option("path", path).saveAsTable(table_name))
     return df.sparkSession.table(table_name)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read Parquet at ``path`` with ``schema``; an absent folder (nothing was written there) is empty."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
