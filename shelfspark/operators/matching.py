@@ -29,6 +29,7 @@ def same_product_groups(listings: DataFrame, min_size: int = 2) -> DataFrame:
     no listing pairs.  A hot key is reduced map-side like any aggregate.
     Returns listing_id, group_id (smallest listing_id of the group) and
     n_retailers (distinct non-NULL retailers) for groups of ``min_size``+.
+    ``listings`` holds one row per listing (a latest-state table).
     """
     keyed = (listings.filter(F.col("brand_name").isNotNull() & F.col("product_name").isNotNull())
                      .withColumn("_key", product_key(F.col("product_name"), F.col("brand_name"))))
@@ -38,8 +39,10 @@ def same_product_groups(listings: DataFrame, min_size: int = 2) -> DataFrame:
         F.countDistinct("listing_id").alias("_n"),
         F.countDistinct("retailer").alias("n_retailers"))
     groups = groups.filter(F.col("_n") >= min_size)
-    members = keyed.select("listing_id", *key).join(groups, key)
-    return members.select("listing_id", "group_id", "n_retailers").dropDuplicates(["listing_id"])
+    # One row per group: broadcast when checked small, else a shuffle join in which AQE
+    # splits the partition of a very large group.
+    members = keyed.select("listing_id", *key).join(broadcast_if_small(groups), key)
+    return members.select("listing_id", "group_id", "n_retailers")
 
 
 def normalised_spelling(col) -> F.Column:
