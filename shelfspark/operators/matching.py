@@ -94,3 +94,33 @@ def propose_aliases(unmapped: DataFrame, aliases: DataFrame, min_similarity: flo
     return unmapped.join(proposals, "brand_key", "left").select(
         "brand_key", "n_rows", "n_listings", "alias_key", "proposed_brand", "proposed_sub_brand",
         "similarity", "edit_distance")
+
+
+def same_product_price_spread(listings: DataFrame, price: str = "price", min_size: int = 2) -> DataFrame:
+    """Per same-product group: listings, retailers, price range and the cheapest offer.
+
+    Groups as in :func:`same_product_groups`, in one grouped aggregate (no
+    join back).  ``spread_pct`` = 100 * (max - min) / min over priced
+    listings, NULL when fewer than one is priced or the minimum is 0; the
+    cheapest offer is the lowest price, ties to the smaller listing_id.
+    """
+    keyed = (listings.filter(F.col("brand_name").isNotNull() & F.col("product_name").isNotNull())
+                     .withColumn("_key", product_key(F.col("product_name"), F.col("brand_name"))))
+    priced = F.col(price).isNotNull()
+    cheapest = F.min_by(F.struct("retailer", "listing_id"),
+                        F.when(priced, F.struct(F.col(price), F.col("listing_id"))))
+    groups = keyed.groupBy("brand_name", "color_group", "_key").agg(
+        F.min("listing_id").alias("group_id"),
+        F.countDistinct("listing_id").alias("n_listings"),
+        F.countDistinct("retailer").alias("n_retailers"),
+        F.count(price).alias("n_priced"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+        cheapest.alias("_cheapest"))
+    spread = F.when(F.col("min_price") > 0,
+                    F.lit(100.0) * (F.col("max_price") - F.col("min_price")) / F.col("min_price"))
+    return groups.filter(F.col("n_listings") >= min_size).select(
+        "group_id", "brand_name", "color_group", "n_listings", "n_retailers", "n_priced", "min_price",
+        "max_price", spread.alias("spread_pct"),
+        F.when(F.col("n_priced") > 0, F.col("_cheapest.retailer")).alias("cheapest_retailer"),
+        F.when(F.col("n_priced") > 0, F.col("_cheapest.listing_id")).alias("cheapest_listing_id"))

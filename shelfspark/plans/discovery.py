@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.numbers import plain_number
 from shelfspark.operators import taxonomy as T
 from shelfspark.operators.learning import category_model, predict_category, text_clusters
-from shelfspark.operators.matching import propose_aliases, same_product_groups
+from shelfspark.operators.matching import propose_aliases, same_product_groups, same_product_price_spread
 from shelfspark.plans.catalog import distinct_listings
 from shelfspark.plans.state import latest_state
 from shelfspark.sources import tables
@@ -24,6 +25,14 @@ def cross_retailer_product_match(spark: SparkSession, base_dir: str) -> DataFram
     return same_product_groups(state)
 
 
+def cross_retailer_price_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest list-price range of each same-product group across retailers, with the cheapest offer."""
+    state = latest_state(tables.listings(spark, base_dir)).select(
+        "listing_id", "retailer", "brand_name", "product_name", "color", "mrp")
+    state = T.with_color_group(T.with_canonical_brand(state, tables.brand_aliases(spark, base_dir)))
+    return same_product_price_spread(state.withColumn("price", plain_number(F.col("mrp"))))
+
+
 def brand_alias_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unmapped brand spellings with the most similar dictionary entry as a proposed alias."""
     rows = distinct_listings(spark, base_dir, ("brand_name", "listing_id", "retailer"))

@@ -400,3 +400,33 @@ FROM (
     count(*) FILTER (WHERE size_group <> 'Extra Large') AS other_rows,
     count(*) FILTER (WHERE size_group <> 'Extra Large' AND is_available = 0) AS other_unavailable
   FROM enriched GROUP BY retailer)""")
+
+# Latest states with canonical brand, colour family, price and the same-product key.
+PRODUCT_KEY_CTE = LATEST_CTE + f""",
+b AS (
+  SELECT l.listing_id, l.retailer, l.product_name, {_PRICE} AS price,
+    CASE WHEN a.alias_key IS NOT NULL THEN a.brand_name ELSE lower(trim(l.brand_name, ' ')) END AS brand_name,
+    {_color_sql()} AS color_group
+  FROM latest l LEFT JOIN brand_aliases a ON lower(trim(l.brand_name, ' ')) = a.alias_key),
+k AS (
+  SELECT *, array_to_string(list_sort(list_filter(list_transform(
+      regexp_split_to_array(CASE WHEN brand_name <> '' THEN replace(lower(product_name), lower(brand_name), '')
+                                 ELSE lower(product_name) END, '\\s+'),
+      lambda w: regexp_replace(w, '[^\\p{{L}}\\p{{Nd}}]', '', 'g')), lambda w: w <> '')), ' ') AS pkey
+  FROM b WHERE brand_name IS NOT NULL AND product_name IS NOT NULL)"""
+
+CROSS_RETAILER_PRICE_SPREAD_SQL = _with(PRODUCT_KEY_CTE, """
+SELECT min(listing_id) AS group_id, brand_name, color_group, count(DISTINCT listing_id) AS n_listings,
+  count(DISTINCT retailer) AS n_retailers, count(price) AS n_priced, min(price) AS min_price,
+  max(price) AS max_price,
+  CASE WHEN min(price) > 0 THEN 100.0 * (max(price) - min(price)) / min(price) END AS spread_pct,
+  arg_min_null(retailer, (price, listing_id)) FILTER (WHERE price IS NOT NULL) AS cheapest_retailer,
+  arg_min(listing_id, (price, listing_id)) FILTER (WHERE price IS NOT NULL) AS cheapest_listing_id
+FROM k GROUP BY brand_name, color_group, pkey HAVING count(DISTINCT listing_id) >= 2""")
+
+CROSS_RETAILER_PRODUCT_MATCH_SQL = _with(PRODUCT_KEY_CTE + """,
+g AS (
+  SELECT brand_name, color_group, pkey, min(listing_id) AS group_id, count(DISTINCT retailer) AS n_retailers
+  FROM k GROUP BY brand_name, color_group, pkey HAVING count(DISTINCT listing_id) >= 2)""", """
+SELECT k.listing_id, g.group_id, g.n_retailers
+FROM k JOIN g ON k.brand_name = g.brand_name AND k.color_group = g.color_group AND k.pkey = g.pkey""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfspark.plans import catalog as C
+from shelfspark.plans import discovery as D
 from shelfspark.plans import duckdb_sql as Q
 from shelfspark.plans import reports as R
 from shelfspark.plans import state as S
@@ -50,6 +51,8 @@ CASES = {
     "brand_size_group_mix": (R.brand_size_group_mix, Q.BRAND_SIZE_GROUP_MIX_SQL),
     "status_cube": (R.status_cube, Q.STATUS_CUBE_SQL),
     "extra_large_shortfall": (R.extra_large_shortfall, Q.EXTRA_LARGE_SHORTFALL_SQL),
+    "cross_retailer_price_spread": (D.cross_retailer_price_spread, Q.CROSS_RETAILER_PRICE_SPREAD_SQL),
+    "cross_retailer_product_match": (D.cross_retailer_product_match, Q.CROSS_RETAILER_PRODUCT_MATCH_SQL),
 }
 
 
