@@ -430,3 +430,29 @@ g AS (
   FROM k GROUP BY brand_name, color_group, pkey HAVING count(DISTINCT listing_id) >= 2)""", """
 SELECT k.listing_id, g.group_id, g.n_retailers
 FROM k JOIN g ON k.brand_name = g.brand_name AND k.color_group = g.color_group AND k.pkey = g.pkey""")
+
+STOCKOUT_EPISODES_SQL = f"""
+WITH d AS (SELECT DISTINCT listing_id, request_id, scraped_at, total_sizes, available_size FROM listings),
+f AS (
+  SELECT listing_id, request_id, scraped_at,
+    list_distinct(list_filter(list_transform(regexp_split_to_array(total_sizes, ',\\s*'), lambda t: {_CLEAN}),
+                              lambda t: t <> '')) AS offered,
+    list_distinct(list_filter(list_transform(coalesce(regexp_split_to_array(available_size, ',\\s*'), []),
+                              lambda t: {_CLEAN}), lambda t: t <> '')) AS avail
+  FROM d),
+r AS (SELECT listing_id, request_id, scraped_at, unnest(offered) AS size, avail FROM f),
+s AS (
+  SELECT listing_id, size, request_id, scraped_at, list_contains(avail, size) AS in_stock,
+    lag(list_contains(avail, size)) OVER (PARTITION BY listing_id, size ORDER BY scraped_at, request_id) AS prev
+  FROM r),
+flips AS (SELECT * FROM s WHERE (prev IS NULL AND NOT in_stock) OR prev <> in_stock),
+p AS (
+  SELECT *, lag(scraped_at) OVER w AS prev_at, lag(in_stock) OVER w AS prev_flip,
+    lead(scraped_at) OVER w AS next_at
+  FROM flips WINDOW w AS (PARTITION BY listing_id, size ORDER BY scraped_at, request_id))
+SELECT listing_id, size, prev_at AS started_at, scraped_at AS ended_at,
+  (epoch_us(scraped_at) - epoch_us(prev_at)) / 3600000000.0 AS hours_out, FALSE AS ongoing
+FROM p WHERE in_stock AND prev_flip = FALSE
+UNION ALL
+SELECT listing_id, size, scraped_at AS started_at, NULL AS ended_at, NULL AS hours_out, TRUE AS ongoing
+FROM p WHERE NOT in_stock AND next_at IS NULL"""

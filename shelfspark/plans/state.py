@@ -218,3 +218,42 @@ def stratified_listing_sample(spark: SparkSession, base_dir: str, fraction: floa
     state = latest_state(tables.listings(spark, base_dir)).select("listing_id", "retailer")
     draw = F.pmod(F.xxhash64(F.col("listing_id"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     return state.filter(F.col("retailer").isNotNull() & (draw < fraction))
+
+
+def size_stock_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per distinct fetch and distinct cleaned offered size: whether it is in stock (cleaned match)."""
+    df = distinct_listings(spark, base_dir, ("listing_id", "scraped_at", "total_sizes", "available_size"))
+    offered = F.array_distinct(F.filter(F.transform(split_size_list(F.col("total_sizes")), clean_size_token),
+                                        lambda t: t != ""))
+    rows = df.select("listing_id", LISTING_KEY, "scraped_at", available_set(F.col("available_size")).alias("_avail"),
+                     F.explode(offered).alias("size"))
+    return rows.select("listing_id", "size", "scraped_at", LISTING_KEY,
+                       F.array_contains("_avail", F.col("size")).alias("in_stock"))
+
+
+def stockout_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans in which an offered size of a listing stays out of stock across consecutive fetches.
+
+    A size's fetches are ordered by (scraped_at, request_id); an episode
+    starts at a fetch where it is out of stock after being in stock (or at
+    its first fetch) and ends at the next fetch where it is back in stock.
+    Only the flips are kept, and flips alternate start/end, so each end's
+    previous flip is its start.  Episodes still open have NULL ends.
+    """
+    flags = size_stock_flags(spark, base_dir).withColumn(
+        "_key", F.concat_ws("\u0000", F.col("listing_id").cast("string"), F.col("size")))
+    seq = with_previous(flags, "_key", ("scraped_at", LISTING_KEY), ("in_stock",))
+    flips = seq.filter(F.col("prev_in_stock").isNull() & ~F.col("in_stock")
+                       | (F.col("prev_in_stock") != F.col("in_stock")))
+    flips = flips.select("_key", "listing_id", "size", "scraped_at", LISTING_KEY, "in_stock")
+    paired = with_previous(flips, "_key", ("scraped_at", LISTING_KEY), ("scraped_at", "in_stock"))
+    closed = paired.filter(F.col("in_stock") & (F.col("prev_in_stock") == F.lit(False))).select(
+        "listing_id", "size", F.col("prev_scraped_at").alias("started_at"), F.col("scraped_at").alias("ended_at"))
+    last = latest_per_key(flips.select("_key", "listing_id", "size", "scraped_at", LISTING_KEY, "in_stock"),
+                          "_key", ("scraped_at", LISTING_KEY))
+    open_ = last.filter(~F.col("in_stock")).select(
+        "listing_id", "size", F.col("scraped_at").alias("started_at"), F.lit(None).cast("timestamp").alias("ended_at"))
+    episodes = closed.unionByName(open_)
+    hours = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(3_600_000_000.0)
+    return episodes.select("listing_id", "size", "started_at", "ended_at", hours.alias("hours_out"),
+                           F.col("ended_at").isNull().alias("ongoing"))

@@ -53,6 +53,7 @@ CASES = {
     "extra_large_shortfall": (R.extra_large_shortfall, Q.EXTRA_LARGE_SHORTFALL_SQL),
     "cross_retailer_price_spread": (D.cross_retailer_price_spread, Q.CROSS_RETAILER_PRICE_SPREAD_SQL),
     "cross_retailer_product_match": (D.cross_retailer_product_match, Q.CROSS_RETAILER_PRODUCT_MATCH_SQL),
+    "stockout_episodes": (S.stockout_episodes, Q.STOCKOUT_EPISODES_SQL),
 }
 
 
