@@ -40,11 +40,13 @@ def classified_listings(listings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Listing-grain classification: canonical brand, category, subcategory, colour, measures.
 
     Everything that depends only on the listing runs here, once per listing
-    row, before the size explode multiplies the rows.
+    row, before the size explode multiplies the rows.  A subcategory already
+    computed by :func:`with_text_features` is kept.
     """
     df = T.with_canonical_brand(listings, aliases)
     df = T.with_category(df)
-    df = T.with_subcategory(df)
+    if "description" in df.columns:
+        df = T.with_subcategory(df)
     df = T.with_color_group(df)
     df = T.with_review_count(df)
     return T.with_sales_amount(df)
@@ -60,8 +62,9 @@ def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None
     """Distinct listing rows, scored and classified, with the columns the size stage needs.
 
     ``dedup_key`` identifies a whole row (None compares every column).  Only
-    the columns the job needs are read, so the scan prunes the rest and the
-    deduplication shuffle carries narrow rows.
+    the columns the job needs are read, so the scan prunes the rest, and the
+    description is reduced to its subcategory before the deduplication
+    shuffle, so that shuffle carries narrow rows.
     """
     if dedup_key is not None and dedup_key not in listings.columns:
         # No fetch id in the input: identify each whole row by a hash of its content,
@@ -70,11 +73,25 @@ def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None
     wanted = list(dict.fromkeys(LISTING_INPUT_COLUMNS + tuple(extra_columns)))
     present = [c for c in wanted if c in listings.columns]
     base = listings.select(*present) if dedup_key is not None else listings
+    if dedup_key is not None:
+        base = with_text_features(base)
     distinct = dedup_rows(base, dedup_key)
     classified = classified_listings(scored_listings(distinct), aliases)
     return classified.drop("description", "total_sizes", "available_size", "mrp")
 
 
+def with_text_features(rows: DataFrame) -> DataFrame:
+    """Resolve the subcategory, the only rule reading the long description, and drop the description.
+
+    Applied per raw row before deduplication: copies are identical, so they
+    get identical results, and the deduplication shuffle no longer carries
+    the free text (most of a listing row's bytes).
+    """
+    if "description" not in rows.columns:
+        return rows
+    return T.with_subcategory(rows).drop("description")
+
+
 def size_level(listing_rows: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Explode listing rows to sizes; drop non-band, unknown and bra-excluded sizes; flag sanctions."""
     rows = Z.keep_band_sizes(size_rows(listing_rows))

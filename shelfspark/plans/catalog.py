@@ -168,8 +168,9 @@ def assign_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_subcategory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supplied subcategory, else the first rule matching name or description."""
-    df = T.with_subcategory(distinct_listings(spark, base_dir, ("product_name", "description", "subcategory")))
-    return df.select(LISTING_KEY, "subcategory")
+    # Resolved per raw row before the deduplication, so the shuffle never carries descriptions.
+    raw = tables.listings(spark, base_dir).select(LISTING_KEY, "product_name", "description", "subcategory")
+    return _dedup_rows(T.with_subcategory(raw).select(LISTING_KEY, "subcategory"), LISTING_KEY)
 
 
 def canonical_brand(spark: SparkSession, base_dir: str) -> DataFrame:
