@@ -46,8 +46,9 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct raw listing row once, every column unchanged."""
-    return distinct_listings(spark, base_dir)
+    """Each distinct raw listing row once, every column unchanged, its request id first."""
+    df = distinct_listings(spark, base_dir)
+    return df.select(LISTING_KEY, *[c for c in df.columns if c != LISTING_KEY])
 
 
 def dedup_audit(spark: SparkSession, base_dir: str) -> DataFrame:

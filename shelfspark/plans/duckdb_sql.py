@@ -158,9 +158,8 @@ SELECT count(*) AS n_before, (SELECT count(*) FROM (SELECT DISTINCT * FROM listi
 FROM listings"""
 
 DEDUP_ROWS_SQL = """
-SELECT DISTINCT listing_id, retailer, brand_name, product_name, description, color, total_sizes,
-  available_size, mrp, rating, review_count, category, subcategory, url, image_urls, scraped_at,
-  loaded_at, request_id
+SELECT DISTINCT request_id, listing_id, retailer, brand_name, product_name, description, color, total_sizes,
+  available_size, mrp, rating, review_count, category, subcategory, url, image_urls, scraped_at, loaded_at
 FROM listings"""
 
 SPLIT_LISTS_SQL = _with(LISTING_CTE, "SELECT request_id, offered_sizes, available_sizes FROM l")
