@@ -86,3 +86,15 @@ def test_reports_match_duckdb_on_odd_rows(spark, odd):
     assert_same_rows(P.size_mix_report(star), duck(odd, Q.SIZE_MIX_SQL))
     assert_same_rows(P.retailer_sanctions_report(star), duck(odd, Q.RETAILER_SANCTIONS_SQL))
     assert_same_rows(P.bra_feature_share_report(star), duck(odd, Q.BRA_FEATURE_SHARE_SQL))
+
+
+def test_empty_input_gives_empty_outputs(spark, sf0001, tmp_path):
+    listings = tables.listings(spark, sf0001).limit(0)
+    run = P.run_catalog_job(spark, listings, tables.brand_aliases(spark, sf0001), str(tmp_path / "out"))
+    assert run.keyed.count() == 0
+    assert all(t.count() == 0 for t in run.tables.values())
+    assert tuple(run.audit.first()) == (0, 0, 0)
+    assert set(run.profile.first().asDict().values()) == {0}
+    for name, path in run.csv_paths.items():
+        back = spark.read.schema(run.tables[name].schema).option("header", True).csv(path)
+        assert back.count() == 0
