@@ -21,6 +21,7 @@ from shelfspark.functions.sizes import (
     split_size_list,
 )
 from shelfspark.functions.text import (
+    ascii_lower,
     color_family,
     first_match,
     match_any_word,
@@ -29,6 +30,7 @@ from shelfspark.functions.text import (
 )
 
 __all__ = [
+    "ascii_lower",
     "clean_size_token",
     "color_family",
     "first_match",

@@ -11,6 +11,19 @@ from pyspark.sql import functions as F
 _TERM = re.compile(r"^[A-Za-z0-9 '-]+$")
 
 
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def ascii_lower(col: Column) -> Column:
+    """Fold ASCII capitals to lower case and leave every other character alone.
+
+    This is exactly the case folding of a case-insensitive Java regex, and,
+    unlike ``lower``, it does not depend on the JVM's locale.
+    """
+    return F.translate(col, _UPPER, _LOWER)
+
+
 def trim_spaces(col: Column) -> Column:
     """Remove U+0020 spaces at both ends; tabs and other blanks stay."""
     return F.trim(col)
@@ -25,15 +38,26 @@ def word_pattern(terms: Iterable[str]) -> str:
     return r"(?i)\b(" + "|".join(terms) + r")\b"
 
 
-def match_any_word(cols: Sequence[Column], terms: Iterable[str]) -> Column:
-    """True when any of ``cols`` contains one of ``terms`` as a whole word.
+def match_any_word(cols: Sequence[Column], terms: Iterable[str],
+                   lowered: Sequence[Column] | None = None) -> Column:
+    """True when any of ``cols`` contains one of ``terms`` as a whole word, ignoring case.
 
-    A NULL column does not block a match in another column.
+    A NULL column does not block a match in another column.  ``lowered``
+    holds the same columns passed through :func:`ascii_lower`: a term can
+    only match where the folded text contains it, so a plain substring test
+    runs first and the word-boundary regex only where that test passes.
     """
+    terms = list(terms)
     pattern = word_pattern(terms)
     hit = None
-    for col in cols:
+    for i, col in enumerate(cols):
         one = col.rlike(pattern)
+        if lowered is not None:
+            present = None
+            for term in terms:
+                test = lowered[i].contains(term.lower())
+                present = test if present is None else (present | test)
+            one = present & one
         hit = one if hit is None else (hit | one)
     return hit
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import presets
 from shelfspark.functions.numbers import null_above, plain_number
-from shelfspark.functions.text import color_family, first_match, match_any_word, trim_spaces
+from shelfspark.functions.text import ascii_lower, color_family, first_match, match_any_word, trim_spaces
 from shelfspark.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
@@ -58,17 +58,18 @@ def unmapped_brands(df: DataFrame, aliases: DataFrame, brand: str = "brand_name"
 
 def category_expr(name, existing=None,
                   rules: Sequence[tuple[str, Sequence[str]]] = presets.CATEGORY_RULES,
-                  fallback: str = presets.CATEGORY_FALLBACK):
+                  fallback: str = presets.CATEGORY_FALLBACK, lowered_name=None):
     """Column: existing category if not NULL, else first name rule, else ``fallback`` for non-NULL names."""
-    ruled = first_match([(match_any_word([name], terms), label) for label, terms in rules])
+    low = None if lowered_name is None else [lowered_name]
+    ruled = first_match([(match_any_word([name], terms, low), label) for label, terms in rules])
     from_name = F.when(name.isNotNull(), F.coalesce(ruled, F.lit(fallback)))
     return from_name if existing is None else F.coalesce(existing, from_name)
 
 
 def subcategory_expr(name, description, existing=None,
-                     rules: Sequence[tuple[str, Sequence[str]]] = presets.SUBCATEGORY_RULES):
+                     rules: Sequence[tuple[str, Sequence[str]]] = presets.SUBCATEGORY_RULES, lowered=None):
     """Column: existing subcategory if not NULL, else first rule matching name or description."""
-    ruled = first_match([(match_any_word([name, description], terms), label) for label, terms in rules])
+    ruled = first_match([(match_any_word([name, description], terms, lowered), label) for label, terms in rules])
     return ruled if existing is None else F.coalesce(existing, ruled)
 
 
@@ -83,8 +84,9 @@ def _optional(df: DataFrame, name: str):
 def with_category(df: DataFrame, name: str = "product_name", out: str = "category",
                   rules=presets.CATEGORY_RULES, fallback: str = presets.CATEGORY_FALLBACK) -> DataFrame:
     """Set ``category``: a supplied non-NULL value is kept, else the product-name rules decide."""
-    expr = category_expr(F.col(name), _optional(df, out), rules, fallback)
-    return df.withColumn(out, expr.cast("string"))
+    with_low = df.withColumn("_low_name", ascii_lower(F.col(name)))
+    expr = category_expr(F.col(name), _optional(df, out), rules, fallback, F.col("_low_name"))
+    return with_low.withColumn(out, expr.cast("string")).drop("_low_name")
 
 
 def with_subcategory(df: DataFrame, name: str = "product_name", description: str = "description",
@@ -93,8 +95,11 @@ def with_subcategory(df: DataFrame, name: str = "product_name", description: str
 
     Rule order beats column order; no match gives NULL.
     """
-    expr = subcategory_expr(F.col(name), F.col(description), _optional(df, out), rules)
-    return df.withColumn(out, expr.cast("string"))
+    # Case-folded once per row, for the substring tests that guard the regexes.
+    with_low = df.withColumns({"_low_name": ascii_lower(F.col(name)), "_low_desc": ascii_lower(F.col(description))})
+    expr = subcategory_expr(F.col(name), F.col(description), _optional(df, out), rules,
+                            [F.col("_low_name"), F.col("_low_desc")])
+    return with_low.withColumn(out, expr.cast("string")).drop("_low_name", "_low_desc")
 
 
 def with_color_group(df: DataFrame, color: str = "color", out: str = "color_group",
