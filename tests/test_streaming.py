@@ -49,3 +49,17 @@ def test_latest_status_stream_keeps_newest_fetch(spark, sf0001, tmp_path):
             want[r.listing_id] = key
     assert got == {k: v[2] for k, v in want.items()}
     assert os.path.isdir(table)
+
+
+def test_upsert_replay_is_idempotent(spark, tmp_path):
+    from shelfspark.streaming.upsert import batch_staging, read_table, upsert_into
+
+    table, root = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    second = spark.createDataFrame([(2, "B"), (4, "d")], "k long, v string")
+    upsert_into(first, table, batch_staging(root, 0), ["k"], buckets=2)
+    upsert_into(second, table, batch_staging(root, 1), ["k"], buckets=2)
+    once = sorted(read_table(spark, table).collect())
+    upsert_into(second, table, batch_staging(root, 1), ["k"], buckets=2)
+    assert sorted(read_table(spark, table).collect()) == once
+    assert [(r.k, r.v) for r in once] == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
