@@ -8,7 +8,6 @@ they agree on which row has which key.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 from dataclasses import dataclass, field
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import star as ST
 from shelfspark.operators.enrich import listing_level, size_level
-from shelfspark.operators.keys import DEFAULT_ROWS_PER_BUCKET
 from shelfspark.operators.quality import null_profile
 from shelfspark.plans.catalog import size_share
 from shelfspark.session import new_output_dir
@@ -78,9 +76,8 @@ def run_catalog_job(spark: SparkSession, listings: DataFrame, aliases: DataFrame
         os.path.join(out_dir, "dedup_audit"))
 
     enriched = tables.write_parquet(size_level(listing_rows), os.path.join(out_dir, "listings_enriched"))
-    n = enriched.count()
     keyed_plan = ST.row_grain_keys(enriched)
-    buckets = max(1, math.ceil(n / DEFAULT_ROWS_PER_BUCKET))
+    buckets = tables.stored_buckets(spark, enriched.count())
     keyed = tables.write_bucketed(keyed_plan, os.path.join(out_dir, "keyed"),
                                   f"catalog_keyed_{uuid.uuid4().hex[:12]}", "row_key", buckets)
     star = ST.row_grain_tables(keyed)

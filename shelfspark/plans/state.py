@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfspark.functions.numbers import plain_number
 from shelfspark.functions.sizes import clean_size_token, split_size_list
 from shelfspark.operators import taxonomy as T
-from shelfspark.operators.keys import DEFAULT_ROWS_PER_BUCKET
 from shelfspark.operators.sequences import with_previous
 from shelfspark.operators.state import latest_per_key, merge_latest
 from shelfspark.plans.catalog import LISTING_KEY, distinct_listings
@@ -44,8 +42,7 @@ def store_latest_state(spark: SparkSession, listings: DataFrame, path: str) -> D
     place instead of shuffling it.
     """
     state = latest_state(listings)
-    n = state.count()
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / DEFAULT_ROWS_PER_BUCKET))
+    buckets = tables.stored_buckets(spark, state.count())
     name = "listing_state_" + os.path.basename(path.rstrip("/"))
     return tables.write_bucketed(state, path, name, "listing_id", buckets)
 
@@ -81,9 +78,10 @@ def upsert_drop(spark: SparkSession, state: DataFrame, accepted: DataFrame, path
     """Merge accepted drop records into ``state`` and store the result as the next state version."""
     drop = accepted.filter(F.col("listing_id").isNotNull() & F.col("scraped_at").isNotNull())
     merged = merge_latest(state, drop, "listing_id", MERGED_COLUMNS)
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Sized from the stored state (a metadata count), so the next merge reads it in place too.
+    buckets = tables.stored_buckets(spark, state.count())
     name = "listing_state_" + os.path.basename(path.rstrip("/"))
-    return tables.write_bucketed(merged, path, name, "listing_id", n)
+    return tables.write_bucketed(merged, path, name, "listing_id", buckets)
 
 
 def listing_drop_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

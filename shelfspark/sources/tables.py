@@ -43,13 +43,31 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Stored tables aim at about this many rows per bucket file, within these bounds.
+ROWS_PER_STORED_BUCKET = 8_000_000
+MAX_STORED_BUCKETS = 50_000
+
+
+def stored_buckets(spark: SparkSession, n_rows: int) -> int:
+    """Bucket count for a stored table of ``n_rows``: at least the shuffle width, at most the cap."""
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    want = -(-n_rows // ROWS_PER_STORED_BUCKET)
+    return max(1, min(MAX_STORED_BUCKETS, max(floor, want)))
+
+
 def write_bucketed(df: DataFrame, path: str, table_name: str, column: str, buckets: int) -> DataFrame:
     """Store ``df`` hash-bucketed and sorted on ``column`` as a catalog table at ``path``.
 
-    Later joins and aggregations on ``column`` between projections of this
-    table read matching buckets in the same task and need no shuffle.
+    The rows are first repartitioned on ``column`` with the same hash the
+    bucketing uses, so each task writes exactly one bucket file (without it
+    every task would write a file per bucket).  Later joins and aggregations
+    on ``column`` between projections of this table read matching buckets
+    in the same task and need no shuffle.
     """
-    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, column).sortBy(column)
+    from pyspark.sql import functions as F
+
+    (df.repartition(buckets, F.col(column))
+       .write.mode("overwrite").format("parquet").bucketBy(buckets, column).sortBy(column)
        .option("path", path).saveAsTable(table_name))
     return df.sparkSession.table(table_name)
 
