@@ -19,16 +19,15 @@ HOLDOUT_MODULUS = 5
 
 def cross_retailer_product_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings that are the same product (brand, colour family, name key), grouped across retailers."""
-    state = latest_state(tables.listings(spark, base_dir)).select(
-        "listing_id", "retailer", "brand_name", "product_name", "color")
+    state = latest_state(tables.listings(spark, base_dir), ("retailer", "brand_name", "product_name", "color"))
     state = T.with_color_group(T.with_canonical_brand(state, tables.brand_aliases(spark, base_dir)))
     return same_product_groups(state)
 
 
 def cross_retailer_price_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest list-price range of each same-product group across retailers, with the cheapest offer."""
-    state = latest_state(tables.listings(spark, base_dir)).select(
-        "listing_id", "retailer", "brand_name", "product_name", "color", "mrp")
+    state = latest_state(tables.listings(spark, base_dir),
+                         ("retailer", "brand_name", "product_name", "color", "mrp"))
     state = T.with_color_group(T.with_canonical_brand(state, tables.brand_aliases(spark, base_dir)))
     return same_product_price_spread(state.withColumn("price", plain_number(F.col("mrp"))))
 
@@ -49,8 +48,7 @@ def split_labelled(state: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def learned_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category predicted from name and description for every latest-state listing."""
-    state = latest_state(tables.listings(spark, base_dir)).select(
-        "listing_id", "product_name", "description", "category")
+    state = latest_state(tables.listings(spark, base_dir), ("product_name", "category"))
     training, _ = split_labelled(state)
     model = category_model(training)
     return predict_category(model, state).select("listing_id", "predicted")
@@ -58,7 +56,7 @@ def learned_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_text_clusters(spark: SparkSession, base_dir: str, k: int = 40) -> DataFrame:
     """Latest-state listings clustered by product-name text, with cluster size and brand spread."""
-    state = latest_state(tables.listings(spark, base_dir)).select("listing_id", "brand_name", "product_name")
+    state = latest_state(tables.listings(spark, base_dir), ("brand_name", "product_name"))
     state = T.with_canonical_brand(state, tables.brand_aliases(spark, base_dir))
     clustered = text_clusters(state, k=k)
     stats = clustered.groupBy("cluster_id").agg(

@@ -30,9 +30,18 @@ MERGED_COLUMNS = (
 
 # ---------------------------------------------------------------- latest state
 
-def latest_state(listings: DataFrame) -> DataFrame:
-    """Most recent fetch per listing_id (ties: later load, then greater request id)."""
-    return latest_per_key(listings.select(*LISTING_COLUMNS), "listing_id", FETCH_ORDER).select(*LISTING_COLUMNS)
+def latest_state(listings: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Most recent fetch per listing_id (ties: later load, then greater request id).
+
+    ``columns`` restricts the output to those listing columns (listing_id
+    always comes first).  Selecting them before the aggregate matters: the
+    latest row travels through the shuffle as one struct, and Spark cannot
+    prune fields inside an aggregate's argument afterwards.
+    """
+    wanted = LISTING_COLUMNS if columns is None else ("listing_id",) + tuple(c for c in columns if c != "listing_id")
+    carried = tuple(dict.fromkeys(wanted + FETCH_ORDER))
+    latest = latest_per_key(listings.select(*carried), "listing_id", FETCH_ORDER)
+    return latest.select(*wanted)
 
 
 def store_latest_state(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
@@ -157,7 +166,8 @@ def exact_median_by(df: DataFrame, group: str, value: str) -> DataFrame:
 
 def category_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """List-price distribution per category over the latest fetch of each listing."""
-    priced = _priced_categories(latest_state(tables.listings(spark, base_dir)))
+    priced = _priced_categories(latest_state(tables.listings(spark, base_dir),
+                                             ("product_name", "category", "mrp")))
     stats = priced.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_listings"), F.count("price").alias("n_priced"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"), F.avg("price").alias("avg_price"))
@@ -196,7 +206,7 @@ def approx_distinct_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_brands_per_retailer(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` canonical brands with most distinct listings at each retailer, ties included."""
-    state = latest_state(tables.listings(spark, base_dir)).select("listing_id", "retailer", "brand_name")
+    state = latest_state(tables.listings(spark, base_dir), ("retailer", "brand_name"))
     branded = T.with_canonical_brand(state, tables.brand_aliases(spark, base_dir))
     counts = (branded.filter(F.col("retailer").isNotNull() & F.col("brand_name").isNotNull())
                      .groupBy("retailer", "brand_name").agg(F.countDistinct("listing_id").alias("n_listings")))
@@ -213,7 +223,7 @@ def stratified_listing_sample(spark: SparkSession, base_dir: str, fraction: floa
     same listings whatever the partitioning, and every retailer is sampled
     at the same rate without collecting anything per retailer.
     """
-    state = latest_state(tables.listings(spark, base_dir)).select("listing_id", "retailer")
+    state = latest_state(tables.listings(spark, base_dir), ("retailer",))
     draw = F.pmod(F.xxhash64(F.col("listing_id"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     return state.filter(F.col("retailer").isNotNull() & (draw < fraction))
 
