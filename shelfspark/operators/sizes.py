@@ -155,3 +155,32 @@ def explode_size_entries(df: DataFrame, offered: str = "offered_sizes",
 def keep_band_sizes(df: DataFrame) -> DataFrame:
     """The size filter on exploded entries: drop non-band tokens, then unknown groups."""
     return df.filter(~F.col("_non_band") & (F.col("size_group") != presets.UNKNOWN_SIZE_GROUP)).drop("_non_band")
+
+
+def size_run_gaps(df: DataFrame, entries: str = "_entries", low: int = 28, high: int = 56) -> DataFrame:
+    """Per listing row and cup, the even bands missing inside the cup's own offered range.
+
+    Uses the kept band sizes (``entries`` from :func:`size_entries`) with a
+    letter suffix (the cup) and an even band number in [low, high].  For
+    each cup, the even bands strictly between its smallest and largest
+    offered band that are not offered are ``missing_bands``.  All work is
+    array functions inside the row: no explode before the result, no shuffle.
+    """
+    def is_band(e):
+        number = e["size_number"]
+        return (~e["_non_band"] & (e["size_group"] != presets.UNKNOWN_SIZE_GROUP) & (e["size_letter"] != "")
+                & number.between(low, high) & (F.pmod(number, F.lit(2)) == 0))
+
+    bands = F.filter(F.col(entries), is_band)
+    cups = F.array_sort(F.array_distinct(F.transform(bands, lambda e: e["size_letter"])))
+    per_cup = F.transform(cups, lambda cup: F.struct(
+        cup.alias("cup"),
+        F.array_sort(F.array_distinct(F.transform(F.filter(bands, lambda e: e["size_letter"] == cup),
+                                                  lambda e: e["size_number"]))).alias("bands")))
+    with_gaps = F.transform(per_cup, lambda c: F.struct(
+        c["cup"].alias("cup"), F.array_min(c["bands"]).alias("min_band"), F.array_max(c["bands"]).alias("max_band"),
+        F.array_except(F.sequence(F.array_min(c["bands"]), F.array_max(c["bands"]), F.lit(2)),
+                       c["bands"]).alias("missing_bands")))
+    gaps = F.filter(with_gaps, lambda c: F.size(c["missing_bands"]) > 0)
+    keep = [F.col(c) for c in df.columns if c != entries]
+    return df.select(*keep, F.inline(gaps))

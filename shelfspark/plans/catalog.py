@@ -109,6 +109,15 @@ def size_token_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return Z.size_token_vocabulary(Z.with_clean_size(df).select("size"))
 
 
+def size_run_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cups of a listing whose offered bands skip an even band inside their own range."""
+    df = Z.with_size_lists(distinct_listings(spark, base_dir, ("listing_id", "retailer", "total_sizes",
+                                                               "available_size")))
+    df = df.withColumn("_entries", Z.size_entries())
+    out = Z.size_run_gaps(df.select(LISTING_KEY, "listing_id", "retailer", "_entries"))
+    return out.select(LISTING_KEY, "listing_id", "retailer", "cup", "min_band", "max_band", "missing_bands")
+
+
 def available_not_offered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Available tokens that match no offered token of the same fetch."""
     df = Z.with_size_lists(distinct_listings(spark, base_dir, ("listing_id", "retailer", "total_sizes",

@@ -455,3 +455,16 @@ FROM p WHERE in_stock AND prev_flip = FALSE
 UNION ALL
 SELECT listing_id, size, scraped_at AS started_at, NULL AS ended_at, NULL AS hours_out, TRUE AS ongoing
 FROM p WHERE NOT in_stock AND next_at IS NULL"""
+
+SIZE_RUN_GAPS_SQL = _with(TOKEN_CTE + """,
+bands AS (
+  SELECT DISTINCT request_id, listing_id, retailer, size_letter AS cup, size_number AS band FROM tf
+  WHERE size_letter <> '' AND size_number BETWEEN 28 AND 56 AND size_number % 2 = 0),
+runs AS (
+  SELECT request_id, listing_id, retailer, cup, min(band) AS min_band, max(band) AS max_band,
+    list_sort(list(band)) AS offered
+  FROM bands GROUP BY request_id, listing_id, retailer, cup)""", """
+SELECT request_id, listing_id, retailer, cup, min_band, max_band,
+  list_filter(range(min_band, max_band + 1, 2), lambda b: NOT list_contains(offered, b)) AS missing_bands
+FROM runs
+WHERE len(list_filter(range(min_band, max_band + 1, 2), lambda b: NOT list_contains(offered, b))) > 0""")
