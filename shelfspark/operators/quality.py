@@ -41,6 +41,10 @@ def dedup_rows(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFra
         missing = [k for k in keys if k not in df.columns]
         if missing:
             raise ValueError(f"deduplication key columns {missing} are not in the DataFrame")
+        if df.isStreaming:
+            # A stream keeps every key it has seen as state, for as long as copies may arrive:
+            # keying on the id alone keeps that state to the ids instead of whole rows.
+            return df.dropDuplicates(keys)
     return df.dropDuplicates()
 
 
