@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         for name, path in result.csv_paths.items():
             print(f"{name}\t{path}")
     else:
-        find_job(args.name)(spark, args.base_dir).write.mode("overwrite").parquet(args.out)
+        find_job(args.name)(spark, args.base_dir).write.parquet(args.out)
         print(args.out)
 
 

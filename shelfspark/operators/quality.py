@@ -100,4 +100,4 @@ def store_validated(df: DataFrame, out_dir: str, max_review_count: int = presets
     """
     checked = validation_reasons(df, max_review_count)
     outcome = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantined"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out_dir)

@@ -237,7 +237,7 @@ def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 def listings_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched listing-size table, written once as Parquet for downstream reports."""
     out = new_output_dir(spark, "listings_enriched")
-    enriched(spark, base_dir).write.mode("overwrite").parquet(out)
+    enriched(spark, base_dir).write.parquet(out)
     return spark.read.parquet(out)
 
 

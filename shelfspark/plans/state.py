@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def store_latest_state(spark: SparkSession, listings: DataFrame, path: str) -> D
     """
     state = latest_state(listings)
     buckets = tables.stored_buckets(spark, state.count())
-    name = "listing_state_" + os.path.basename(path.rstrip("/"))
+    name = f"listing_state_{uuid.uuid4().hex[:12]}"
     return tables.write_bucketed(state, path, name, "listing_id", buckets)
 
 
@@ -89,7 +90,7 @@ def upsert_drop(spark: SparkSession, state: DataFrame, accepted: DataFrame, path
     merged = merge_latest(state, drop, "listing_id", MERGED_COLUMNS)
     # Sized from the stored state (a metadata count), so the next merge reads it in place too.
     buckets = tables.stored_buckets(spark, state.count())
-    name = "listing_state_" + os.path.basename(path.rstrip("/"))
+    name = f"listing_state_{uuid.uuid4().hex[:12]}"
     return tables.write_bucketed(merged, path, name, "listing_id", buckets)
 
 

@@ -33,13 +33,14 @@ def listing_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
+    """Write ``df`` as Parquet at a new ``path`` and return the stored table.
 
     Reading the stored copy cuts the lineage: later actions start from the
     files instead of recomputing the plan, and a lost executor costs a
-    re-read, not a recomputation from the raw input.
+    re-read, not a recomputation from the raw input.  An existing ``path``
+    is an error: nothing already there is replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -67,7 +68,7 @@ def write_bucketed(df: DataFrame, path: str, table_name: str, column: str, bucke
     from pyspark.sql import functions as F
 
     (df.repartition(buckets, F.col(column))
-       .write.mode("overwrite").format("parquet").bucketBy(buckets, column).sortBy(column)
+       .write.format("parquet").bucketBy(buckets, column).sortBy(column)
        .option("path", path).saveAsTable(table_name))
     return df.sparkSession.table(table_name)
 
