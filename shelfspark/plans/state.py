@@ -45,16 +45,30 @@ def latest_state(listings: DataFrame, columns: tuple[str, ...] | None = None) ->
     return latest.select(*wanted)
 
 
-def store_latest_state(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
+def point_table(spark: SparkSession, table_name: str, version: DataFrame, version_name: str) -> DataFrame:
+    """Make ``table_name`` the stored version ``version_name``: a metadata swap, no data moved.
+
+    Versions are external tables, so dropping the old name keeps its files;
+    readers of ``table_name`` see the new version from the next query on.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    spark.sql(f"ALTER TABLE {version_name} RENAME TO {table_name}")
+    return spark.table(table_name)
+
+
+def store_latest_state(spark: SparkSession, listings: DataFrame, path: str,
+                       table_name: str | None = None) -> DataFrame:
     """Write the latest state as a table bucketed on listing_id and return it.
 
     Bucketing lets later merges and joins on listing_id read the state in
-    place instead of shuffling it.
+    place instead of shuffling it.  With ``table_name`` the state is also
+    registered under that stable name.
     """
     state = latest_state(listings)
     buckets = tables.stored_buckets(spark, state.count())
     name = f"listing_state_{uuid.uuid4().hex[:12]}"
-    return tables.write_bucketed(state, path, name, "listing_id", buckets)
+    stored = tables.write_bucketed(state, path, name, "listing_id", buckets)
+    return point_table(spark, table_name, stored, name) if table_name else stored
 
 
 def listing_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,22 +98,30 @@ def listing_json_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return accepted
 
 
-def upsert_drop(spark: SparkSession, state: DataFrame, accepted: DataFrame, path: str) -> DataFrame:
-    """Merge accepted drop records into ``state`` and store the result as the next state version."""
+def upsert_drop(spark: SparkSession, state: DataFrame, accepted: DataFrame, path: str,
+                table_name: str | None = None) -> DataFrame:
+    """Merge accepted drop records into ``state``, storing the result as the next state version.
+
+    With ``table_name`` (the state's stable name) the name is repointed to
+    the new version, so the merge lands in that table.  Earlier versions
+    stay on disk untouched, which also makes a failed merge harmless.
+    """
     drop = accepted.filter(F.col("listing_id").isNotNull() & F.col("scraped_at").isNotNull())
     merged = merge_latest(state, drop, "listing_id", MERGED_COLUMNS)
     # Sized from the stored state (a metadata count), so the next merge reads it in place too.
     buckets = tables.stored_buckets(spark, state.count())
     name = f"listing_state_{uuid.uuid4().hex[:12]}"
-    return tables.write_bucketed(merged, path, name, "listing_id", buckets)
+    stored = tables.write_bucketed(merged, path, name, "listing_id", buckets)
+    return point_table(spark, table_name, stored, name) if table_name else stored
 
 
 def listing_drop_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The parsed JSON drop merged into the current listing state (stored as the next version)."""
     root = new_output_dir(spark, "listing_state")
-    state = store_latest_state(spark, tables.listings(spark, base_dir), os.path.join(root, "v1"))
+    table = f"listing_state_{os.path.basename(root)[:12]}"
+    state = store_latest_state(spark, tables.listings(spark, base_dir), os.path.join(root, "v1"), table)
     accepted, _ = ingest_drop(spark, base_dir, os.path.join(root, "drop"))
-    merged = upsert_drop(spark, state, accepted, os.path.join(root, "v2"))
+    merged = upsert_drop(spark, state, accepted, os.path.join(root, "v2"), table)
     return merged.select(*MERGED_COLUMNS, "origin")
 
 

@@ -52,7 +52,7 @@ def _expected_record(obj):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_ingest_matches_python_json(spark, request, folder):
+def test_ingest_matches_python_json(spark, request, folder, tmp_path):
     base = request.getfixturevalue(folder)
     expected, rejected = {}, set()
     for line_id, _, _, value in _lines(base):
@@ -64,7 +64,7 @@ def test_ingest_matches_python_json(spark, request, folder):
             expected[line_id] = _expected_record(obj)
         else:
             rejected.add(line_id)
-    accepted, quarantined = S.ingest_drop(spark, base, str(spark.conf.get("spark.checkpoint.dir")) + f"/t-{folder}")
+    accepted, quarantined = S.ingest_drop(spark, base, str(tmp_path / "ingest"))
     got = {r.line_id: (r.listing_id, r.retailer, r.mrp, r.rating, r.review_count, r.total_sizes,
                        r.scraped_at)
            for r in accepted.collect()}
@@ -90,10 +90,12 @@ def test_json_scan_keeps_corrupt_lines(spark, sf001):
 
 
 def test_drop_upsert_rules_and_rerun(spark, sf001, tmp_path):
-    state = S.store_latest_state(spark, tables.listings(spark, sf001), str(tmp_path / "v1"))
+    state = S.store_latest_state(spark, tables.listings(spark, sf001), str(tmp_path / "v1"), "state_under_test")
     accepted, _ = S.ingest_drop(spark, sf001, str(tmp_path / "drop"))
-    merged = S.upsert_drop(spark, state, accepted, str(tmp_path / "v2"))
-    again = S.upsert_drop(spark, merged.drop("origin"), accepted, str(tmp_path / "v3"))
+    merged = S.upsert_drop(spark, state, accepted, str(tmp_path / "v2"), "state_under_test")
+    assert spark.table("state_under_test").count() == merged.count()
+    again = S.upsert_drop(spark, spark.table("state_under_test").drop("origin"), accepted, str(tmp_path / "v3"),
+                          "state_under_test")
     cols = list(S.MERGED_COLUMNS) + ["origin"]
     first = sorted(merged.select(*cols).collect(), key=lambda r: r.listing_id)
     second = sorted(again.select(*cols).collect(), key=lambda r: r.listing_id)
