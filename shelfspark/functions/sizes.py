@@ -28,7 +28,8 @@ def clean_size_token(col: Column) -> Column:
 
     Case is kept: ``'32D/DD'`` gives ``'32DDD'`` and ``'34B (S)'`` gives ``'34B'``.
     """
-    no_space = F.regexp_replace(col, r"\s+", "")
+    # Java's \s is exactly these six characters; translate drops them without a regex.
+    no_space = F.translate(col, " \t\n\x0b\f\r", "")
     no_groups = F.regexp_replace(no_space, r"\(.*?\)", "")
     return F.regexp_replace(no_groups, r"[^a-zA-Z0-9]", "")
 

@@ -94,7 +94,7 @@ def with_text_features(rows: DataFrame) -> DataFrame:
 
 def size_level(listing_rows: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Explode listing rows to sizes; drop non-band, unknown and bra-excluded sizes; flag sanctions."""
-    rows = Z.keep_band_sizes(size_rows(listing_rows))
+    rows = Z.explode_size_entries(listing_rows, band_only=True).drop("_non_band")
     rows = Z.exclude_category_sizes(rows)
     rows = A.with_segment_sanction(rows)
     return rows.select(*ENRICHED_COLUMNS, *extra_columns)

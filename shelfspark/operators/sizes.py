@@ -145,11 +145,18 @@ def size_entries(offered: str = "offered_sizes", available: str = "available_siz
 
 
 def explode_size_entries(df: DataFrame, offered: str = "offered_sizes",
-                         available: str = "available_sizes") -> DataFrame:
+                         available: str = "available_sizes", band_only: bool = False) -> DataFrame:
     """One row per offered token with size_pos, raw_token, size, size_number, size_letter,
-    size_group, is_available and the non-band flag ``_non_band``."""
+    size_group, is_available and the non-band flag ``_non_band``.
+
+    With ``band_only`` the size filter (see :func:`keep_band_sizes`) runs
+    on the array before the explode, so dropped tokens never become rows.
+    """
     others = [F.col(f"`{c}`") for c in df.columns]
-    return df.select(*others, F.inline(size_entries(offered, available)))
+    entries = size_entries(offered, available)
+    if band_only:
+        entries = F.filter(entries, lambda e: ~e["_non_band"] & (e["size_group"] != presets.UNKNOWN_SIZE_GROUP))
+    return df.select(*others, F.inline(entries))
 
 
 def keep_band_sizes(df: DataFrame) -> DataFrame:
