@@ -52,11 +52,6 @@ def classified_listings(listings: DataFrame, aliases: DataFrame) -> DataFrame:
     return T.with_sales_amount(df)
 
 
-def size_rows(listings: DataFrame) -> DataFrame:
-    """Explode offered sizes with cleaned token, parts, group, availability and non-band flag."""
-    return Z.explode_size_entries(listings)
-
-
 def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None = "request_id",
                   extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Distinct listing rows, scored and classified, with the columns the size stage needs.

@@ -83,14 +83,6 @@ def validation_reasons(df: DataFrame, max_review_count: int = presets.MAX_REVIEW
     return df.withColumn("reasons", failed)
 
 
-def split_valid(df: DataFrame, max_review_count: int = presets.MAX_REVIEW_COUNT) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (accepted, quarantined); quarantined rows carry ``reasons``."""
-    checked = validation_reasons(df, max_review_count)
-    accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
-    quarantined = checked.filter(F.size("reasons") > 0)
-    return accepted, quarantined
-
-
 def store_validated(df: DataFrame, out_dir: str, max_review_count: int = presets.MAX_REVIEW_COUNT) -> None:
     """Check every row once and write accepted and quarantined rows apart.
 

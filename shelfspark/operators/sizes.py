@@ -56,16 +56,6 @@ def with_size_group(df: DataFrame, size: str = "size", number: str = "size_numbe
                                                     token_patterns, exact_tokens))
 
 
-def with_size_availability(df: DataFrame, size: str = "size",
-                           available: str = "available_sizes") -> DataFrame:
-    """Add ``is_available``: 1 when the cleaned size equals a raw available token, else 0.
-
-    Case-sensitive; a NULL available list gives 0.
-    """
-    hit = F.array_contains(F.col(available), F.col(size))
-    return df.withColumn("is_available", F.when(hit, F.lit(1)).otherwise(F.lit(0)))
-
-
 def filter_sizes(df: DataFrame, size: str = "size", group: str = "size_group",
                  non_band_patterns: Sequence[str] = presets.NON_BAND_PATTERNS) -> DataFrame:
     """Keep band-style tokens with a known size group.
