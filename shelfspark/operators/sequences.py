@@ -26,11 +26,12 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) for c in order]
-    sliced = (df.repartitionByRange(n, F.col(key), *order_cols)
-                .withColumn("_slice", F.spark_partition_id())
-                .checkpoint(eager=True))
+    # Without an explicit count the range shuffle uses the session's width and AQE may merge
+    # adjacent small partitions, which keeps every slice a contiguous range of (key, order).
+    ranged = (df.repartitionByRange(partitions, F.col(key), *order_cols) if partitions
+              else df.repartitionByRange(F.col(key), *order_cols))
+    sliced = ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
     w = Window.partitionBy("_slice", key).orderBy(*order_cols)
     inner = sliced.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values})

@@ -47,12 +47,21 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 # Stored tables aim at about this many rows per bucket file, within these bounds.
 ROWS_PER_STORED_BUCKET = 8_000_000
 MAX_STORED_BUCKETS = 50_000
+# Below the shuffle width, keep at least this many rows in a bucket.
+MIN_ROWS_PER_STORED_BUCKET = 200_000
 
 
 def stored_buckets(spark: SparkSession, n_rows: int) -> int:
-    """Bucket count for a stored table of ``n_rows``: at least the shuffle width, at most the cap."""
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Bucket count for a stored table of ``n_rows``.
+
+    About ``ROWS_PER_STORED_BUCKET`` rows per bucket, but at least the
+    shuffle width once the table is large enough to fill it with buckets of
+    ``MIN_ROWS_PER_STORED_BUCKET`` rows, and never more than the cap.  Small
+    tables get few files; large ones get one task per bucket in later joins.
+    """
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     want = -(-n_rows // ROWS_PER_STORED_BUCKET)
+    floor = min(width, -(-n_rows // MIN_ROWS_PER_STORED_BUCKET))
     return max(1, min(MAX_STORED_BUCKETS, max(floor, want)))
 
 
