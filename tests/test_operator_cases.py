@@ -114,6 +114,7 @@ def test_colors(spark, ansi):
 
 
 def test_brands(spark, ansi):
+    # Dictionary entries and spellings made up for the test.
     aliases = spark.createDataFrame(
         [("calvin-klein", "Calvin Klein", ""), ("victoria's secret pink", "Victoria's Secret", "Pink")],
         "alias_key string, brand_name string, sub_brand_name string")
