@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BUCKET_COLUMN = "_bucket"
+BUCKETS_COLUMN = "_buckets"
 
 
 def _read_or_none(df: DataFrame, path: str):
@@ -31,12 +32,16 @@ def upsert_into(batch: DataFrame, table_path: str, staging_path: str, keys: Sequ
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    fresh = batch.withColumn(BUCKET_COLUMN, bucket)
+    fresh = batch.withColumns({BUCKET_COLUMN: bucket, BUCKETS_COLUMN: F.lit(buckets)})
     touched = [r[0] for r in fresh.select(BUCKET_COLUMN).distinct().collect()]
     if not touched:
         return
     current = _read_or_none(batch, table_path)
     if current is not None:
+        # Keys are placed by hash modulo the bucket count: another count would miss old rows.
+        stored = current.select(BUCKETS_COLUMN).limit(1).collect()
+        if stored and stored[0][0] != buckets:
+            raise ValueError(f"table at {table_path} uses {stored[0][0]} buckets, not {buckets}")
         kept = (current.filter(F.col(BUCKET_COLUMN).isin(touched))
                        .join(fresh.select(*keys), list(keys), "left_anti"))
         merged = kept.unionByName(fresh.select(*current.columns))
@@ -49,8 +54,8 @@ def upsert_into(batch: DataFrame, table_path: str, staging_path: str, keys: Sequ
 
 
 def read_table(spark, table_path: str) -> DataFrame:
-    """Read an upserted table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET_COLUMN)
+    """Read an upserted table without its bucket columns."""
+    return spark.read.parquet(table_path).drop(BUCKET_COLUMN, BUCKETS_COLUMN)
 
 
 def batch_staging(root: str, batch_id: int) -> str:

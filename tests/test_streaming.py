@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.enrich import enrich_listings
@@ -63,3 +64,5 @@ def test_upsert_replay_is_idempotent(spark, tmp_path):
     upsert_into(second, table, batch_staging(root, 1), ["k"], buckets=2)
     assert sorted(read_table(spark, table).collect()) == once
     assert [(r.k, r.v) for r in once] == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
+    with pytest.raises(ValueError):
+        upsert_into(second, table, batch_staging(root, 2), ["k"], buckets=3)
