@@ -20,10 +20,18 @@ def _as_token_array(df: DataFrame, name: str):
 
 
 def with_size_lists(df: DataFrame, offered: str = "total_sizes", available: str = "available_size",
-                    offered_out: str = "offered_sizes", available_out: str = "available_sizes") -> DataFrame:
-    """Add the offered and available size lists as arrays of raw tokens."""
-    return df.withColumns({offered_out: _as_token_array(df, offered),
-                           available_out: _as_token_array(df, available)})
+                    offered_out: str = "offered_sizes", available_out: str = "available_sizes",
+                    clean_available: bool = False) -> DataFrame:
+    """Add the offered and available size lists as arrays of raw tokens.
+
+    With ``clean_available`` the available tokens are cleaned like offered
+    sizes and empty ones dropped, so availability flags and counts compare
+    like with like ('34B (S)' offered and available then counts as in stock).
+    """
+    available_tokens = _as_token_array(df, available)
+    if clean_available:
+        available_tokens = F.filter(F.transform(available_tokens, S.clean_size_token), lambda t: t != "")
+    return df.withColumns({offered_out: _as_token_array(df, offered), available_out: available_tokens})
 
 
 def explode_sizes(df: DataFrame, tokens: str = "offered_sizes") -> DataFrame:

@@ -247,3 +247,14 @@ def test_quality_on_empty_input(spark, ansi):
     df = spark.createDataFrame([], "a string, b long")
     assert null_profile(df).first().asDict() == {"a": 0, "b": 0}
     assert tuple(dedup_audit(df).first()) == (0, 0, 0)
+
+
+def test_clean_available_option(spark, ansi):
+    df = spark.createDataFrame([("34B (S), 36C", "34B (S), , 36c"), ("34B", None)],
+                               "total_sizes string, available_size string")
+    raw = Z.explode_size_entries(Z.with_size_lists(df)).collect()
+    clean = Z.explode_size_entries(Z.with_size_lists(df, clean_available=True)).collect()
+    assert [r.is_available for r in raw] == [0, 0, 0]
+    assert [r.is_available for r in clean] == [1, 0, 0]
+    counts = A.with_list_counts(Z.with_size_lists(df, clean_available=True)).collect()
+    assert [r.available_items for r in counts] == [2, 0]
