@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators import availability as A
 from shelfspark.operators import sizes as Z
 from shelfspark.operators import taxonomy as T
-from shelfspark.operators.quality import dedup_rows
+from shelfspark.operators.quality import dedup_rows, require_columns
 
 # Columns of the enriched table, in order.
 ENRICHED_COLUMNS = (
@@ -18,6 +18,12 @@ ENRICHED_COLUMNS = (
     "availability_percentage", "status", "Warning_Sanction", "rating", "review_count", "sales_amount",
 )
 
+# Raw listing columns the enrichment needs; category and subcategory are optional.
+REQUIRED_LISTING_COLUMNS = (
+    "listing_id", "retailer", "brand_name", "product_name", "description", "color",
+    "total_sizes", "available_size", "mrp", "rating", "review_count",
+)
+
 # Raw listing columns the enrichment reads.
 LISTING_INPUT_COLUMNS = (
     "request_id", "listing_id", "retailer", "brand_name", "product_name", "description", "color",
@@ -61,6 +67,7 @@ def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None
     description is reduced to its subcategory before the deduplication
     shuffle, so that shuffle carries narrow rows.
     """
+    require_columns(listings, REQUIRED_LISTING_COLUMNS)
     if dedup_key is not None and dedup_key not in listings.columns:
         # No fetch id in the input: identify each whole row by a hash of its content,
         # so equal rows share an id and the size rows still get a stable identity.

@@ -11,6 +11,14 @@ from shelfspark import presets
 from shelfspark.functions.numbers import PLAIN_NUMBER_PATTERN
 
 
+def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
+    """Raise one error naming every required column that ``df`` lacks (names ignore case)."""
+    present = {c.lower() for c in df.columns}
+    missing = [c for c in columns if c.lower() not in present]
+    if missing:
+        raise ValueError(f"input lacks required columns: {', '.join(missing)}")
+
+
 def null_profile(df: DataFrame, row_count: str | None = None) -> DataFrame:
     """One row with the NULL count of every top-level column, under the same name.
 

@@ -258,3 +258,12 @@ def test_clean_available_option(spark, ansi):
     assert [r.is_available for r in clean] == [1, 0, 0]
     counts = A.with_list_counts(Z.with_size_lists(df, clean_available=True)).collect()
     assert [r.available_items for r in counts] == [2, 0]
+
+
+def test_missing_required_columns_are_named_together(spark):
+    from shelfspark.operators.enrich import listing_level
+
+    df = spark.createDataFrame([(1, "a")], "listing_id long, retailer string")
+    aliases = spark.createDataFrame([], "alias_key string, brand_name string, sub_brand_name string")
+    with pytest.raises(ValueError, match="brand_name.*product_name.*review_count"):
+        listing_level(df, aliases)
