@@ -468,3 +468,16 @@ SELECT request_id, listing_id, retailer, cup, min_band, max_band,
   list_filter(range(min_band, max_band + 1, 2), lambda b: NOT list_contains(offered, b)) AS missing_bands
 FROM runs
 WHERE len(list_filter(range(min_band, max_band + 1, 2), lambda b: NOT list_contains(offered, b))) > 0""")
+
+# The token pipeline over latest states instead of all distinct rows.
+_LATEST_TOKENS = (TOKEN_CTE.replace("d AS (SELECT DISTINCT * FROM listings),\n", "")
+                  .replace("SELECT d.*", "SELECT latest.*").replace("FROM d)", "FROM latest)"))
+
+RETAILER_ASSORTMENT_DEPTH_SQL = "WITH " + LATEST_CTE.strip() + ",\n" + _LATEST_TOKENS.strip() + f""",
+per AS (
+  SELECT lt.listing_id, lt.retailer, {_category_sql()} AS category, coalesce(b.n, 0) AS n_sizes
+  FROM latest lt LEFT JOIN (SELECT listing_id, count(DISTINCT size) AS n FROM tf GROUP BY listing_id) b
+    ON lt.listing_id = b.listing_id)
+SELECT retailer, category, count(*) AS n_listings, avg(n_sizes) AS avg_band_sizes,
+  max(n_sizes) AS max_band_sizes
+FROM per GROUP BY retailer, category"""

@@ -288,3 +288,23 @@ def stockout_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     hours = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(3_600_000_000.0)
     return episodes.select("listing_id", "size", "started_at", "ended_at", hours.alias("hours_out"),
                            F.col("ended_at").isNull().alias("ongoing"))
+
+
+def retailer_assortment_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per retailer and category: listings and how many distinct band sizes each offers (latest state).
+
+    Band sizes are offered tokens that survive the size filter, counted per
+    listing with array functions inside the row; one grouped aggregate
+    follows, partial per task.
+    """
+    from shelfspark.operators import sizes as Z
+
+    state = latest_state(tables.listings(spark, base_dir),
+                         ("retailer", "product_name", "category", "total_sizes", "available_size"))
+    df = Z.with_size_lists(T.with_category(state))
+    band = F.filter(Z.size_entries(), lambda e: ~e["_non_band"] & (e["size_group"] != "Unknown"))
+    n_sizes = F.coalesce(F.array_size(F.array_distinct(F.transform(band, lambda e: e["size"]))), F.lit(0))
+    per = df.select("retailer", "category", n_sizes.alias("n_sizes"))
+    return per.groupBy("retailer", "category").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.avg("n_sizes").alias("avg_band_sizes"),
+        F.max("n_sizes").cast("long").alias("max_band_sizes"))

@@ -55,6 +55,7 @@ CASES = {
     "cross_retailer_product_match": (D.cross_retailer_product_match, Q.CROSS_RETAILER_PRODUCT_MATCH_SQL),
     "stockout_episodes": (S.stockout_episodes, Q.STOCKOUT_EPISODES_SQL),
     "size_run_gaps": (C.size_run_gaps, Q.SIZE_RUN_GAPS_SQL),
+    "retailer_assortment_depth": (S.retailer_assortment_depth, Q.RETAILER_ASSORTMENT_DEPTH_SQL),
 }
 
 
