@@ -19,8 +19,10 @@ BANDS = 12
 SAMPLES_PER_BAND = 4
 # Document frequencies are kept for this many hash slots, whatever the size of the corpus.
 SLOTS = 1 << 18
-# Rounds in which a bucket's texts are compared with one of them, before the rest is compared in full.
-LEADER_ROUNDS = 4
+# How many of a bucket's texts are compared with its others in each round; in a last round, all that are left.
+LEADERS = (1, 8, 64)
+# Inverse document frequencies are raised to this power for sampling, so that common passages rarely bring texts together.
+SAMPLING_POWER = 4
 
 _DRAWS = 1 << 16
 
@@ -65,7 +67,7 @@ def _bodies(column: pa.Array) -> list[bytes]:
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each hash slot, between 1 (in every text) and 2 (in none).
+    """Inverse document frequency of each hash slot, between 1 (in every text) and 1.25 (in none).
 
     Every text's distinct shingles are counted; what comes to the driver are
     ``SLOTS`` sums.  Shingles that share a slot share its frequency, which can
@@ -92,7 +94,12 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     seen = np.zeros(SLOTS)
     seen[slots[slots >= 0]] = n[slots >= 0]
     rarity = np.log((total + 2) / (np.minimum(seen, total) + 1)) / np.log(total + 2)
-    return (1 + rarity).astype(np.float32)
+    return (1 + rarity / 4).astype(np.float32)
+
+
+def _weigh(hashes: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """TF-IDF weights; a shingle that occurs often counts by the logarithm."""
+    return (1 + np.log(times)) * weights[(hashes % np.uint64(SLOTS)).astype(np.int64)]
 
 
 def sampled_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -104,7 +111,7 @@ def sampled_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             bodies = _bodies(batch.column(2))
             for a, b in in_groups(bodies):
                 owner, hashes, times = shingles(bodies[a:b], WORDS)
-                bands = _sampler[0].bands(owner, hashes, times * weights[(hashes % np.uint64(SLOTS)).astype(np.int64)])
+                bands = _sampler[0].bands(owner, hashes, _weigh(hashes, times, weights ** SAMPLING_POWER))
                 flat = pa.array(bands.T.ravel().view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], batch.column(1)[a:b],
@@ -116,67 +123,65 @@ def sampled_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 .mapInArrow(sample, "doc_id long, print string, bands array<long>"))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts' weighted Jaccard similarity is at least ``SIMILARITY``."""
-    def weighted(body: bytes) -> tuple[np.ndarray, np.ndarray]:
-        _, hashes, times = shingles([body], WORDS)
-        return hashes, times * weights[(hashes % np.uint64(SLOTS)).astype(np.int64)].astype(np.float64)
+def text_profiles(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``doc_id``, the upper 32 bits of each shingle's hash in order, and each shingle's weight."""
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = _bodies(batch.column(1))
+            for a, b in in_groups(bodies):
+                owner, hashes, times = shingles(bodies[a:b], WORDS)
+                cuts = np.searchsorted(owner, np.arange(1, b - a))
+                parts = [np.split((hashes >> np.uint64(16)).astype("<u4"), cuts),
+                         np.split(_weigh(hashes, times, weights).astype("<f4"), cuts)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[a:b], *(pa.array([x.tobytes() for x in p], pa.binary()) for p in parts)],
+                    names=["doc_id", "hashes", "weights"])
 
+    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, hashes binary, weights binary")
+
+
+def similar_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose texts' weighted Jaccard similarity is at least ``SIMILARITY``."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, left = None, None
         for batch in batches:
             good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = x.as_buffer().to_pybytes(), y.as_buffer().to_pybytes()
-                if x != last:
-                    last, left = x, weighted(x)
-                right = weighted(y)
-                _, i, j = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
-                common = np.minimum(left[1][i], right[1][j]).sum()
-                good.append(bool(common >= SIMILARITY * (left[1].sum() + right[1].sum() - common) - 1e-9))
+            for x, v, y, w in zip(*(batch.column(k).to_pylist() for k in range(2, 6))):
+                v, w = np.frombuffer(v, "<f4"), np.frombuffer(w, "<f4")
+                both = float(v.sum() + w.sum())
+                _, i, j = np.intersect1d(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), assume_unique=True,
+                                         return_indices=True)
+                common = float(np.minimum(v[i], w[j]).sum())
+                good.append(common >= SIMILARITY * (both - common) - 1e-4)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(good))
 
-    one = texts.select(F.col("doc_id").alias("a"), F.col("body").alias("x"))
-    two = texts.select(F.col("doc_id").alias("b"), F.col("body").alias("y"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    side = lambda name, x, v: profiles.select(F.col("doc_id").alias(name), F.col("hashes").alias(x), F.col("weights").alias(v))
+    return (pairs.join(side("a", "x", "v"), "a").join(side("b", "y", "w"), "b")
+                 .select("a", "b", "x", "v", "y", "w").mapInArrow(verify, "a long, b long"))
 
 
 def join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the classes (``doc_id``, ``class_id``) that ``links`` (a, b) connect; a class's id is its least.
 
-    Works on links between classes, of which there are fewer each round: every
-    class points to the least class it is linked with, and pointers are
-    followed until they end.
+    Works on links between classes.  In each pass every class moves to the
+    least class it is linked with, and on to where that one moves; links inside
+    a class fall away, and the others go on until none is left.
     """
-    of = lambda end: classes.select(F.col("doc_id").alias(end), F.col("class_id").alias(f"class_{end}"))
-    edges = links.join(of("a"), "a").join(of("b"), "b").select(F.col("class_a").alias("u"), F.col("class_b").alias("v"))
-    edges = edges.filter("u != v").distinct().checkpoint()
+    of = lambda end, name: classes.select(F.col("doc_id").alias(end), F.col("class_id").alias(name))
+    edges = links.join(of("a", "u"), "a").join(of("b", "v"), "b").select("u", "v").filter("u != v")
+    edges = edges.distinct().checkpoint()
     while not edges.isEmpty():
-        both = edges.unionAll(edges.select("v", "u"))
-        parent = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("top")).checkpoint()
-        while True:  # each pass halves the length of all chains of pointers
-            up = parent.select(F.col("u").alias("top"), F.col("top").alias("next"))
-            parent = parent.join(up, "top", "left").select(
-                "u", F.coalesce("next", "top").alias("top"), (F.coalesce("next", "top") != F.col("top")).alias("moved"))
-            parent = parent.checkpoint()
-            if parent.filter("moved").isEmpty():
-                break
-        parent = parent.select("u", "top")
-        classes = (classes.join(parent, classes["class_id"] == parent["u"], "left")
-                          .select("doc_id", F.coalesce("top", "class_id").alias("class_id")))
-        left = edges.join(parent, "u").select("v", F.col("top").alias("u"))
-        left = left.join(parent.select(F.col("u").alias("v"), F.col("top").alias("w")), "v").select("u", F.col("w").alias("v"))
-        edges = left.filter("u != v").distinct().checkpoint()
+        near = edges.unionAll(edges.select("v", "u")).groupBy("u").agg(F.min("v").alias("v"))
+        near = near.select("u", F.least("u", "v").alias("to"))
+        moves = near.join(near.select(F.col("u").alias("to"), F.col("to").alias("further")), "to")
+        moves = moves.select("u", F.col("further").alias("to")).checkpoint()
+        classes = (classes.join(moves, classes["class_id"] == moves["u"], "left")
+                          .select("doc_id", F.coalesce("to", "class_id").alias("class_id")))
+        edges = (edges.join(moves, "u").select(F.col("to").alias("u"), "v")
+                      .join(moves.select(F.col("u").alias("v"), F.col("to").alias("w")), "v")
+                      .select("u", F.col("w").alias("v")).filter("u != v").distinct().checkpoint())
     return classes.checkpoint()
 
 
-def _with_classes(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The buckets that hold texts of more than one class, each text with its class."""
-    rows = buckets.join(classes, "doc_id")
-    mixed = rows.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    return rows.join(mixed.filter("low != high").select("bucket"), "bucket")
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's class of near-duplicates: ``doc_id``, ``class_id``, ``kept``.
 
@@ -188,9 +193,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     1. Weights come from all texts (``shingle_weights``).
     2. Texts are sampled and their samples banded; equal texts go on as one.
     3. Texts that share a band are compared, but not all with all: in each round
-       every bucket compares its texts with one of them, and buckets that have
-       become one class are done.  What four rounds leave open is compared in
-       full, so no link between classes is missed.
+       every bucket compares its texts with a few of them, which are then done,
+       and so are buckets that have become one class.  What three rounds leave
+       open is compared in full, so no link between classes is missed.
 
     A NULL text is empty; empty texts are one class.  Rows with a NULL ``doc_id``
     are not compared: each is its own class, NULL, and kept.  A ``doc_id`` on
@@ -211,26 +216,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     buckets = banded.join(shared, "bucket").checkpoint()
     members = buckets.select("doc_id").distinct()
-    texts = docs.join(members, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    texts = texts.checkpoint()
+    profiles = text_profiles(docs.join(members, "doc_id"), weights).checkpoint()
     classes = members.select("doc_id", F.col("doc_id").alias("class_id")).checkpoint()
 
-    for step in range(LEADER_ROUNDS + 1):
-        buckets = _with_classes(buckets, classes).checkpoint()
-        if buckets.isEmpty():
-            break
-        if step < LEADER_ROUNDS:
-            order = F.xxhash64("doc_id", F.lit(step)) if step else F.col("doc_id")
-            one = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "class_id"), order).alias("lead"))
-            one = one.select("bucket", F.col("lead.doc_id").alias("a"), F.col("lead.class_id").alias("class_a"))
-            apart = F.col("class_a") != F.col("class_id")
+    for leaders in [*LEADERS, None]:
+        rows = buckets.join(classes, "doc_id")
+        sizes = rows.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"),
+                                           F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+        # Only where texts of different classes are left.
+        rows = rows.join(sizes.filter("low != high").select("bucket", "least", "n"), "bucket")
+        if leaders is None:
+            leads = F.lit(True)
+        elif leaders == 1:
+            leads = F.col("doc_id") == F.col("least")
         else:
-            one = buckets.select("bucket", F.col("doc_id").alias("a"), F.col("class_id").alias("class_a"))
-            apart = F.col("class_a") < F.col("class_id")
-        pairs = buckets.join(one, "bucket").filter(apart).select("a", F.col("doc_id").alias("b"))
-        links = similar_pairs(pairs.distinct(), texts, weights).checkpoint()
-        classes = join_classes(classes, links)
-        buckets = buckets.select("doc_id", "bucket")
+            leads = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n")) < leaders
+        rows = rows.select("bucket", "doc_id", "class_id", leads.alias("leads")).checkpoint()
+        if rows.isEmpty():
+            break
+        one = rows.filter("leads").select("bucket", F.col("doc_id").alias("a"), F.col("class_id").alias("class_a"))
+        pairs = rows.join(one, "bucket").filter((F.col("class_a") != F.col("class_id"))
+                                                & (~F.col("leads") | (F.col("a") < F.col("doc_id"))))
+        pairs = pairs.select("a", F.col("doc_id").alias("b")).distinct()
+        classes = join_classes(classes, similar_pairs(pairs, profiles))
+        buckets = rows.filter("not leads").select("doc_id", "bucket")
 
     joined = distinct.join(classes, distinct["first"] == classes["doc_id"], "left")
     joined = joined.select("print", F.coalesce("class_id", "first").alias("class_id"))
