@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +47,11 @@ def _needed(pairs: list[str], dice: float) -> list[str]:
     """Pairs of which a passage has at least one if it reaches ``dice``.
 
     Such a passage has at least ``dice / (2 - dice)`` of the template's pairs,
-    so of any list with one pair more than may be missing it has one.  The
-    longest pairs are the rarest.
+    so of any list with one pair more than may be missing it has one.  Pairs
+    with long words are the rarest.
     """
     missing = len(pairs) - math.ceil(dice / (2 - dice) * len(pairs) - 1e-9)
-    return sorted(pairs, key=len, reverse=True)[:missing + 1]
+    return sorted(pairs, key=lambda p: max(map(len, p.split())), reverse=True)[:missing + 1]
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, dice: float = DICE) -> DataFrame:
@@ -61,7 +63,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, dice: f
     passage matches a template if the Dice coefficient of their sets of word
     pairs is at least ``dice``.  The coefficient bounds how much the sets' sizes
     can differ, so most templates are ruled out by a passage's length; and texts
-    without any of the pairs that a match must have are not cut up at all
+    without a word of the pairs that a match must have are not cut up at all
     (``_needed``).  Neither changes the result.
 
     One row per document and matching template, with the best passage (ties: the
@@ -74,12 +76,11 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, dice: f
     if not pairs:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("dice"), F.lit("").alias("passage"),
                            F.lit(0).cast("long").alias("n_passages")).filter(F.lit(False)).select(*result)
-    needed = sorted({p for of in pairs.values() for p in _needed(of, dice)})
-    padded = F.concat(F.lit(" "), plain_words(F.col("text")), F.lit(" "))
-    hit = F.lit(False)
-    for pair in needed:
-        hit = hit | F.contains(F.col("plain"), F.lit(f" {pair} "))
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("plain", padded).filter(hit)
+    words = sorted({max(p.split(), key=len) for of in pairs.values() for p in _needed(of, dice)})
+    any_word = lambda text: reduce(or_, (F.contains(text, F.lit(w)) for w in words))
+    # Inside the array's function, the text is put in lower case once for all words.
+    hit = F.transform(F.array(F.lower("text")), any_word)[0]
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter(hit)
 
     cuts = F.concat(F.array("text"), F.split("text", r"\n"), F.split("text", r"\n|(?<=[.!?])\s+"))
     passages = texts.select("doc_id", F.explode(F.array_distinct(cuts)).alias("passage"))

@@ -121,18 +121,25 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             counts = dict(zip(distinct, ([n] if distinct[:1] == [last] else []) + [
                 len(ids) for ids in encode(distinct[distinct[:1] == [last]:])]))
             last, n = distinct[-1], counts[distinct[-1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(2), pa.array([counts[w] for w in runs], pa.int32())],
-                names=["block", "number", "tokens"])
+            of, numbers = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            order = np.lexsort([numbers, of])
+            blocks, first = np.unique(of[order], return_index=True)
+            tokens = np.array([counts[w] for w in runs])[order]
+            parts = zip(np.split(numbers[order], first[1:]), np.split(tokens, first[1:]))
+            packed = [(_planes(np.diff(n, prepend=0)), _planes(t)) for n, t in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), *(pa.array(c, pa.binary()) for c in zip(*packed))],
+                                             names=["block", "steps", "tokens"])
 
     listed = stored.filter("first >= 0").select("block", "first", F.posexplode("words").alias("at", "piece"))
     counted = (listed.select("piece", "block", (F.col("first") + F.col("at")).cast("int").alias("number"))
                      .repartition("piece").sortWithinPartitions("piece")
-                     .mapInArrow(count_pieces, "block long, number int, tokens int"))
+                     .mapInArrow(count_pieces, "block long, steps binary, tokens binary"))
 
     def total(key, blocks: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        tokens = np.zeros(len(counts) + 1, np.int64)
-        tokens[counts["number"].to_numpy()] = counts["tokens"].to_numpy()
+        numbers = [np.cumsum(_from_planes(x)) for x in counts["steps"]]
+        tokens = np.zeros(1 + sum(map(len, numbers)), np.int64)
+        for at, found in zip(numbers, counts["tokens"]):
+            tokens[at] = _from_planes(found)
         row = blocks.iloc[0]
         sizes = np.asarray(row["sizes"], np.int64)
         steps, times = _from_planes(row["steps"]), _from_planes(row["counts"])
