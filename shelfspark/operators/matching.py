@@ -46,8 +46,8 @@ def same_product_groups(listings: DataFrame, min_size: int = 2) -> DataFrame:
 
 
 def normalised_spelling(col) -> F.Column:
-    """Lower-case, accents folded, everything but letters and digits removed."""
-    return F.regexp_replace(F.translate(F.lower(col), ACCENTED, UNACCENTED), r"[^a-z0-9]", "")
+    """Lower-case, accents folded, everything but letters and digits (of any script) removed."""
+    return F.regexp_replace(F.translate(F.lower(col), ACCENTED, UNACCENTED), r"[^\p{L}\p{M}\p{Nd}]", "")
 
 
 def _trigrams(col) -> F.Column:
@@ -71,11 +71,11 @@ def propose_aliases(unmapped: DataFrame, aliases: DataFrame, min_similarity: flo
         F.col("alias_key"), F.col("brand_name").alias("proposed_brand"),
         F.col("sub_brand_name").alias("proposed_sub_brand"),
         normalised_spelling(F.col("alias_key")).alias("_a_norm"))
-    dict_side = dict_side.withColumn("_a_grams", _trigrams(F.col("_a_norm")))
+    dict_side = dict_side.filter("_a_norm != ''").withColumn("_a_grams", _trigrams(F.col("_a_norm")))
     dict_grams = dict_side.select("alias_key", "_a_norm", "_a_grams",
                                   F.explode("_a_grams").alias("_gram"))
     keys = unmapped.select("brand_key", normalised_spelling(F.col("brand_key")).alias("_k_norm"))
-    keys = keys.withColumn("_k_grams", _trigrams(F.col("_k_norm")))
+    keys = keys.filter("_k_norm != ''").withColumn("_k_grams", _trigrams(F.col("_k_norm")))
     key_grams = keys.select("brand_key", "_k_norm", "_k_grams", F.explode("_k_grams").alias("_gram"))
 
     shared = key_grams.join(broadcast_if_small(dict_grams), "_gram").groupBy(

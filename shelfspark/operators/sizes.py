@@ -165,15 +165,15 @@ def keep_band_sizes(df: DataFrame) -> DataFrame:
 def size_run_gaps(df: DataFrame, entries: str = "_entries", low: int = 28, high: int = 56) -> DataFrame:
     """Per listing row and cup, the even bands missing inside the cup's own offered range.
 
-    Uses the kept band sizes (``entries`` from :func:`size_entries`) with a
-    letter suffix (the cup) and an even band number in [low, high].  For
+    Uses the band sizes (``entries`` from :func:`size_entries`), of a known size
+    group or not, with a letter suffix (the cup) and an even band number in [low, high].  For
     each cup, the even bands strictly between its smallest and largest
     offered band that are not offered are ``missing_bands``.  All work is
     array functions inside the row: no explode before the result, no shuffle.
     """
     def is_band(e):
         number = e["size_number"]
-        return (~e["_non_band"] & (e["size_group"] != presets.UNKNOWN_SIZE_GROUP) & (e["size_letter"] != "")
+        return (~e["_non_band"] & (e["size_letter"] != "")
                 & number.between(low, high) & (F.pmod(number, F.lit(2)) == 0))
 
     bands = F.filter(F.col(entries), is_band)

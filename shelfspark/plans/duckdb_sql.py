@@ -458,8 +458,8 @@ FROM p WHERE NOT in_stock AND next_at IS NULL"""
 
 SIZE_RUN_GAPS_SQL = _with(TOKEN_CTE + """,
 bands AS (
-  SELECT DISTINCT request_id, listing_id, retailer, size_letter AS cup, size_number AS band FROM tf
-  WHERE size_letter <> '' AND size_number BETWEEN 28 AND 56 AND size_number % 2 = 0),
+  SELECT DISTINCT request_id, listing_id, retailer, size_letter AS cup, size_number AS band FROM tg
+  WHERE NOT non_band AND size_letter <> '' AND size_number BETWEEN 28 AND 56 AND size_number % 2 = 0),
 runs AS (
   SELECT request_id, listing_id, retailer, cup, min(band) AS min_band, max(band) AS max_band,
     list_sort(list(band)) AS offered

@@ -43,37 +43,36 @@ class CatalogRun:
     """Everything one run of the catalog job produced."""
 
     out_dir: str
-    profile: DataFrame
-    audit: DataFrame
+    profile: DataFrame | None
+    audit: DataFrame | None
     enriched: DataFrame
     keyed: DataFrame
     tables: dict[str, DataFrame]
     csv_paths: dict[str, str] = field(default_factory=dict)
 
 
+def _quality_reports(listings: DataFrame, listing_rows: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """NULL profile and dedup audit; the profile's one scan also counts the raw rows."""
+    profile = tables.write_parquet(null_profile(listings, row_count="_n_rows"), os.path.join(out_dir, "null_profile"))
+    n_before, n_after = profile.select("_n_rows").first()[0], listing_rows.count()
+    audit = listings.sparkSession.createDataFrame([(n_before, n_after, n_before - n_after)],
+                                                  "n_before bigint, n_after bigint, n_removed bigint")
+    return profile.drop("_n_rows"), tables.write_parquet(audit, os.path.join(out_dir, "dedup_audit"))
+
+
 def run_catalog_job(spark: SparkSession, listings: DataFrame, aliases: DataFrame, out_dir: str,
-                    export_csv: bool = True) -> CatalogRun:
+                    export_csv: bool = True, audited: bool = True) -> CatalogRun:
     """Raw listings to a row-grain star schema stored under ``out_dir``.
 
     Steps: NULL profile and row count of the raw input (one scan); copies
     removed and listings classified (stored); sizes exploded and filtered
     (stored); keys assigned (stored, bucketed on the key); four CSV folders
     written from the keyed table; dedup audit from the stored counts.
+    The profile reads every column; without ``audited`` there is none, nor an
+    audit, and only the columns that the star needs are read.
     """
-    # NULL profile and raw row count share one scan and one global aggregate.
-    profile_tbl = tables.write_parquet(null_profile(listings, row_count="_n_rows"),
-                                       os.path.join(out_dir, "null_profile"))
-    profile = profile_tbl.drop("_n_rows")
-
     listing_rows = tables.write_parquet(listing_level(listings, aliases), os.path.join(out_dir, "listing_level"))
-    # Two scalars from stored tables: the raw count from the profile row, the distinct count
-    # from the stored listing level (a metadata-only count).
-    n_before = profile_tbl.select("_n_rows").first()[0]
-    n_after = listing_rows.count()
-    audit = tables.write_parquet(
-        spark.createDataFrame([(n_before, n_after, n_before - n_after)],
-                              "n_before bigint, n_after bigint, n_removed bigint"),
-        os.path.join(out_dir, "dedup_audit"))
+    profile, audit = _quality_reports(listings, listing_rows, out_dir) if audited else (None, None)
 
     enriched = tables.write_parquet(size_level(listing_rows), os.path.join(out_dir, "listings_enriched"))
     keyed_plan = ST.row_grain_keys(enriched)
@@ -87,14 +86,14 @@ def run_catalog_job(spark: SparkSession, listings: DataFrame, aliases: DataFrame
     return run
 
 
-def _run(spark: SparkSession, base_dir: str, export_csv: bool = True) -> CatalogRun:
+def _run(spark: SparkSession, base_dir: str, export_csv: bool = True, audited: bool = False) -> CatalogRun:
     return run_catalog_job(spark, tables.listings(spark, base_dir), tables.brand_aliases(spark, base_dir),
-                           new_output_dir(spark, "catalog"), export_csv)
+                           new_output_dir(spark, "catalog"), export_csv, audited)
 
 
 def catalog_star_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole batch job; returns the keyed enriched rows behind the four CSV tables."""
-    return _run(spark, base_dir).keyed.select(*STAR_BUILD_COLUMNS)
+    return _run(spark, base_dir, audited=True).keyed.select(*STAR_BUILD_COLUMNS)
 
 
 def surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:

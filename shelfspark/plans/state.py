@@ -81,7 +81,8 @@ def listing_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def json_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landing lines read as raw JSON files with Spark's default inference and corrupt-record column."""
     path = landing.write_json_lines(tables.listing_json(spark, base_dir), new_output_dir(spark, "landing_json"))
-    raw = landing.read_raw_json(spark, path)
+    # Spark refuses queries on raw JSON that use the corrupt-record column only, so the rows are stored.
+    raw = tables.write_parquet(landing.read_raw_json(spark, path), new_output_dir(spark, "landing_scan"))
     wanted = {"listing_id": "bigint", "retailer": "string", "brand_name": "string", "mrp": "string",
               "rating": "string", "_corrupt_record": "string"}
     return raw.select(*[(F.col(c) if c in raw.columns else F.lit(None)).cast(t).alias(c) for c, t in wanted.items()])
@@ -107,7 +108,10 @@ def upsert_drop(spark: SparkSession, state: DataFrame, accepted: DataFrame, path
     stay on disk untouched, which also makes a failed merge harmless.
     """
     drop = accepted.filter(F.col("listing_id").isNotNull() & F.col("scraped_at").isNotNull())
-    merged = merge_latest(state, drop, "listing_id", MERGED_COLUMNS)
+    # The merged table keeps all columns of the state; what a drop does not tell is NULL.
+    kept = [f for f in state.schema.fields if f.name != "origin"]
+    known = {f.name: F.col(f.name) if f.name in drop.columns else F.lit(None).cast(f.dataType) for f in kept}
+    merged = merge_latest(state, drop.withColumns(known), "listing_id", list(known))
     # Sized from the stored state (a metadata count), so the next merge reads it in place too.
     buckets = tables.stored_buckets(spark, state.count())
     name = f"listing_state_{uuid.uuid4().hex[:12]}"

@@ -14,7 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and
     jobs write their intermediate tables there.  Only when the session has
-    none (a local run or a test) is a private folder made and registered.
+    none is a private folder made and registered, and only on a local master:
+    on a cluster, executors could not see it, so that is an error.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
@@ -25,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf_dir = tempfile.mkdtemp(prefix="shelfspark-")
         spark.sparkContext.setCheckpointDir(conf_dir)
     return conf_dir

@@ -11,6 +11,11 @@ from pyspark.sql.types import StringType, StructType
 
 STAR_TABLES = ("dim_product", "dim_retailer", "dim_size", "fact_product_sales")
 
+# Texts keep their outer white space, and a quote inside one is doubled.
+FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Files with line breaks inside texts are read by one task each, so their size is bounded.
+ROWS_PER_FILE = 2_000_000
+
 
 def write_csv_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each table to its own CSV folder under ``out_dir``, with a header, replacing old output.
@@ -21,14 +26,14 @@ def write_csv_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str,
     paths = {}
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("overwrite").options(**FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
         paths[name] = path
     return paths
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder with a declared schema (no inference pass)."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(**FORMAT, multiLine=True).csv(path)
 
 
 def _normalised(df: DataFrame) -> DataFrame:

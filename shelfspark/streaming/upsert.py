@@ -14,9 +14,12 @@ BUCKETS_COLUMN = "_buckets"
 
 
 def _read_or_none(df: DataFrame, path: str):
+    """The table at ``path``; None only if nothing is there yet."""
     try:
         return df.sparkSession.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

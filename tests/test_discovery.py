@@ -96,3 +96,13 @@ def test_text_clusters_group_equal_names(spark, sf001):
     for r in rows:
         sizes[r.cluster_id] += 1
     assert all(r.cluster_size == sizes[r.cluster_id] for r in rows)
+
+
+def test_unrelated_spellings_of_other_scripts_get_no_alias(spark):
+    # Made-up dictionary and spellings.
+    aliases = spark.createDataFrame([("ワコール", "Wacoal", ""), ("--", "Dash", "")],
+                                    "alias_key string, brand_name string, sub_brand_name string")
+    unmapped = spark.createDataFrame([("шанталь", 3, 2), ("グンゼ", 1, 1), ("!!", 1, 1), ("ワコール.", 1, 1)],
+                                     "brand_key string, n_rows long, n_listings long")
+    got = {r.brand_key: r.proposed_brand for r in propose_aliases(unmapped, aliases).collect()}
+    assert got == {"шанталь": None, "グンゼ": None, "!!": None, "ワコール.": "Wacoal"}

@@ -267,3 +267,11 @@ def test_missing_required_columns_are_named_together(spark):
     aliases = spark.createDataFrame([], "alias_key string, brand_name string, sub_brand_name string")
     with pytest.raises(ValueError, match="brand_name.*product_name.*review_count"):
         listing_level(df, aliases)
+
+
+@pytest.mark.parametrize("sizes, missing", [("28D, 32D", [30]), ("44D, 48D", [46]), ("50D, 52D", None)])
+def test_size_run_gaps_cover_all_bands(spark, sizes, missing):
+    rows = spark.createDataFrame([(1, sizes, sizes)], "listing_id long, total_sizes string, available_size string")
+    entries = Z.with_size_lists(rows).withColumn("_entries", Z.size_entries()).select("listing_id", "_entries")
+    got = [r.missing_bands for r in Z.size_run_gaps(entries).collect()]
+    assert got == ([missing] if missing else [])

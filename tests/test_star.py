@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators.keys import dense_keys
 from shelfspark.plans import duckdb_sql as Q
 from shelfspark.plans import star as P
-from shelfspark.sources import tables
+from shelfspark.sources import csv_star, tables
 from tests.compare import assert_same_rows, duck
 
 
@@ -98,3 +98,16 @@ def test_empty_input_gives_empty_outputs(spark, sf0001, tmp_path):
     for name, path in run.csv_paths.items():
         back = spark.read.schema(run.tables[name].schema).option("header", True).csv(path)
         assert back.count() == 0
+
+
+def test_csv_keeps_line_breaks_tabs_and_quotes(spark, tmp_path):
+    # Made-up product names with everything that can break a CSV line.
+    names = ['Lace\nBra', '\tBra\t', 'The "Best", Bra', 'back\\slash', 'a\\"b', ' x ']
+    table = spark.createDataFrame(enumerate(names), "product_key long, product_name string").coalesce(1)
+    for _ in range(2):  # an existing folder is replaced
+        paths = csv_star.write_csv_tables({"dim_product": table}, str(tmp_path))
+    back = csv_star.read_csv_table(spark, paths["dim_product"], table.schema)
+    assert sorted(map(tuple, back.collect())) == list(enumerate(names))
+    assert [r.n_mismatch for r in csv_star.roundtrip_report(spark, {"dim_product": table}, paths).collect()] == [0]
+    header = spark.read.text(paths["dim_product"]).first()[0]
+    assert header == "product_key,product_name"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.sequences import with_previous
 from shelfspark.plans import state as S
-from shelfspark.sources import tables
+from shelfspark.sources import landing, tables
 
 
 def _lines(base):
@@ -170,3 +170,28 @@ def test_with_previous_on_a_hot_key(spark):
         want[(k, t)] = last.get(k)
         last[k] = v
     assert got == want
+
+
+def test_merge_keeps_every_state_column(spark, sf001, tmp_path):
+    state = S.store_latest_state(spark, tables.listings(spark, sf001), str(tmp_path / "v1"))
+    accepted, _ = S.ingest_drop(spark, sf001, str(tmp_path / "drop"))
+    merged = S.upsert_drop(spark, state, accepted, str(tmp_path / "v2"))
+    assert merged.columns[:len(state.columns)] == state.columns
+    kept = merged.filter("origin = 'current'").select(*state.columns)
+    assert kept.count() and kept.exceptAll(state).isEmpty()
+
+
+def test_only_whole_objects_and_plain_numbers_are_accepted(spark):
+    # Made-up landing lines, most of them deliberately broken.
+    values = ['{"listing_id":1} xyz', '{"listing_id":1}{"listing_id":2}', '{"listing_id":1},{"listing_id":2}', '[1]',
+              '{"listing_id":3,"mrp":12345678.9,"rating":"4.5f"}', '{"listing_id":4,"mrp":0.0005,"rating":"NaN"}',
+              '{"listing_id":5,"mrp":36.0,"rating":"4.5"}', '{"listing_id":6,"mrp":36,"rating":4}']
+    lines = spark.createDataFrame(enumerate(values), "line_id long, value string")
+    rows = {r.line_id: r for r in landing.parse_listing_lines(lines).collect()}
+    assert [k for k in sorted(rows) if rows[k]._accepted] == [4, 5, 6, 7]
+    assert [(rows[k].mrp, rows[k].rating) for k in (4, 5, 6, 7)] == [
+        ("12345678.9", None), ("0.0005", None), ("36.0", 4.5), ("36", 4.0)]
+
+
+def test_corrupt_lines_can_be_counted(spark, sf001):
+    assert S.json_scan(spark, sf001).filter("_corrupt_record is not null").count() > 0
