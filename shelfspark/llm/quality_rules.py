@@ -104,11 +104,11 @@ def rule_accuracies(votes: np.ndarray, counts: np.ndarray, prior: float = 0.9) -
 
     Expectation-maximisation for the two classes: how often each rule says bad,
     nothing or good of good and of bad texts, given what the rules say together.
-    It starts from the balance of votes, where one vote of bad outweighs three
-    of good: rules look for different faults, and few texts have all.
+    It starts from the balance of votes, where one vote of bad outweighs six of
+    good: rules look for different faults, and few texts have all.
     """
     said = votes[:, :, None] == np.array([-1, 0, 1])
-    balance = np.log(prior / (1 - prior)) + (votes > 0).sum(1) - 3.0 * (votes < 0).sum(1)
+    balance = np.log(prior / (1 - prior)) + (votes > 0).sum(1) - 6.0 * (votes < 0).sum(1)
     good = 1 / (1 + np.exp(-balance))
     for _ in range(STEPS):
         log = []
