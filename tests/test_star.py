@@ -27,7 +27,7 @@ def test_dense_keys_on_empty_input(spark):
 
 
 def test_row_grain_star(spark, sf001):
-    run = P._run(spark, sf001)
+    run = P._run(spark, sf001, audited=True)
     keyed = run.keyed
     n = keyed.count()
     assert n == run.enriched.count()
