@@ -63,8 +63,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, dice: f
     passage matches a template if the Dice coefficient of their sets of word
     pairs is at least ``dice``.  The coefficient bounds how much the sets' sizes
     can differ, so most templates are ruled out by a passage's length; and texts
-    without a word of the pairs that a match must have are not cut up at all
-    (``_needed``).  Neither changes the result.
+    and passages without any of the pairs that a match must have (``_needed``)
+    are left out first.  Neither changes the result.
 
     One row per document and matching template, with the best passage (ties: the
     first in code-point order) and the number of matching passages.  Documents without notices, NULL
@@ -76,14 +76,16 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, dice: f
     if not pairs:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("dice"), F.lit("").alias("passage"),
                            F.lit(0).cast("long").alias("n_passages")).filter(F.lit(False)).select(*result)
-    words = sorted({max(p.split(), key=len) for of in pairs.values() for p in _needed(of, dice)})
-    any_word = lambda text: reduce(or_, (F.contains(text, F.lit(w)) for w in words))
-    # Inside the array's function, the text is put in lower case once for all words.
-    hit = F.transform(F.array(F.lower("text")), any_word)[0]
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter(hit)
+    needed = sorted({p for of in pairs.values() for p in _needed(of, dice)})
+    words = sorted({max(p.split(), key=len) for p in needed})
+    # Inside the array's function, the text is prepared once for all searches in it.
+    has_any = lambda text, parts: F.transform(F.array(text), lambda t: reduce(or_, (F.contains(t, F.lit(p)) for p in parts)))[0]
+    has_pair = lambda text: has_any(F.concat(F.lit(" "), plain_words(text), F.lit(" ")), [f" {p} " for p in needed])
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = texts.filter(has_any(F.lower("text"), words)).filter(has_pair(F.col("text")))
 
     cuts = F.concat(F.array("text"), F.split("text", r"\n"), F.split("text", r"\n|(?<=[.!?])\s+"))
-    passages = texts.select("doc_id", F.explode(F.array_distinct(cuts)).alias("passage"))
+    passages = texts.select("doc_id", F.explode(F.array_distinct(cuts)).alias("passage")).filter(has_pair(F.col("passage")))
     passages = passages.withColumn("pairs", _pairs(F.split(plain_words(F.col("passage")), " ")))
     templates = F.array(*[F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, p)).alias("wanted"))
                           for n, p in pairs.items()])
