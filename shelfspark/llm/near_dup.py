@@ -19,8 +19,8 @@ BANDS = 12
 SAMPLES_PER_BAND = 4
 # Document frequencies are kept for this many hash slots, whatever the size of the corpus.
 SLOTS = 1 << 18
-# How many of a bucket's texts are compared with its others in each round; in a last round, all that are left.
-LEADERS = (1, 8, 64)
+# How many of a bucket's texts are compared with its others in each round; in a last round, all that can have a link.
+LEADERS = (1, 8)
 # Inverse document frequencies are raised to this power for sampling, so that common passages rarely bring texts together.
 SAMPLING_POWER = 4
 
@@ -124,7 +124,7 @@ def sampled_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def text_profiles(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, the upper 32 bits of each shingle's hash in order, and each shingle's weight."""
+    """``doc_id``, the upper 32 bits of each shingle's hash in order, each shingle's weight, and their sum."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bodies = _bodies(batch.column(1))
@@ -134,10 +134,37 @@ def text_profiles(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 parts = [np.split((hashes >> np.uint64(16)).astype("<u4"), cuts),
                          np.split(_weigh(hashes, times, weights).astype("<f4"), cuts)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], *(pa.array([x.tobytes() for x in p], pa.binary()) for p in parts)],
-                    names=["doc_id", "hashes", "weights"])
+                    [batch.column(0)[a:b], *(pa.array([x.tobytes() for x in p], pa.binary()) for p in parts),
+                     pa.array([float(w.sum()) for w in parts[1]])],
+                    names=["doc_id", "hashes", "weights", "total"])
 
-    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, hashes binary, weights binary")
+    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, hashes binary, weights binary, total double")
+
+
+def unshared_weights(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``doc_id``, ``total`` weight, and the weight ``alone`` of the shingles that no other of the ``members`` has.
+
+    What a text has alone it shares with no partner, and of the rest, two texts
+    differ by as much as their weights there do, at least.  All differences of two
+    texts of similarity 0.8 come to at most a ninth of their weights' sum, so one
+    of the two has at most an eighth of its own weight alone.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, x, v in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                hashes = np.frombuffer(x, "<i4")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(hashes), doc_id)), pa.array(hashes), pa.array(np.frombuffer(v, "<f4"))],
+                    names=["doc_id", "hash", "weight"])
+
+    own = profiles.join(members, "doc_id")
+    each = own.select("doc_id", "hashes", "weights").mapInArrow(spread, "doc_id long, hash int, weight float")
+    once = each.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("w"))
+    once = once.filter("n = 1").groupBy("doc_id").agg(F.sum("w").alias("w"))
+    # An id that stands for several texts may be linked by any of them: its weight alone is unknown.
+    totals = own.groupBy("doc_id").agg(F.max("total").alias("total"), F.count(F.lit(1)).alias("texts"))
+    alone = F.when(F.col("texts") == 1, F.coalesce("w", F.lit(0.0)))
+    return totals.join(once, "doc_id", "left").select("doc_id", "total", alone.alias("alone"))
 
 
 def similar_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -194,8 +221,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     2. Texts are sampled and their samples banded; equal texts go on as one.
     3. Texts that share a band are compared, but not all with all: in each round
        every bucket compares its texts with a few of them, which are then done,
-       and so are buckets that have become one class.  What three rounds leave
-       open is compared in full, so no link between classes is missed.
+       and so are buckets that have become one class.  Of what two rounds leave
+       open, all pairs are compared that can be similar given what each text has
+       alone (``unshared_weights``), so no link between classes is missed.
 
     A NULL text is empty; empty texts are one class.  Rows with a NULL ``doc_id``
     are not compared: each is its own class, NULL, and kept.  A ``doc_id`` on
@@ -226,16 +254,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         # Only where texts of different classes are left.
         rows = rows.join(sizes.filter("low != high").select("bucket", "least", "n"), "bucket")
         if leaders is None:
-            leads = F.lit(True)
-        elif leaders == 1:
-            leads = F.col("doc_id") == F.col("least")
+            rows = rows.join(unshared_weights(rows.select("doc_id").distinct(), profiles), "doc_id")
+            leads = F.coalesce(F.col("alone") <= F.col("total") / 8 + 0.01, F.lit(True))
         else:
-            leads = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n")) < leaders
-        rows = rows.select("bucket", "doc_id", "class_id", leads.alias("leads")).checkpoint()
+            rows = rows.withColumns({"alone": F.lit(0.0), "total": F.lit(0.0)})
+            leads = (F.col("doc_id") == F.col("least") if leaders == 1
+                     else F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n")) < leaders)
+        rows = rows.select("bucket", "doc_id", "class_id", leads.alias("leads"), "alone", "total").checkpoint()
         if rows.isEmpty():
             break
-        one = rows.filter("leads").select("bucket", F.col("doc_id").alias("a"), F.col("class_id").alias("class_a"))
+        one = rows.filter("leads").select("bucket", F.col("doc_id").alias("a"), F.col("class_id").alias("class_a"),
+                                          F.col("alone").alias("alone_a"), F.col("total").alias("total_a"))
+        alone, total = F.col("alone") + F.col("alone_a"), F.col("total") + F.col("total_a")
+        apart = F.abs(F.col("total") - F.col("alone") - F.col("total_a") + F.col("alone_a"))
         pairs = rows.join(one, "bucket").filter((F.col("class_a") != F.col("class_id"))
+                                                & F.coalesce(alone + apart <= total / 9 + 0.01, F.lit(True))
                                                 & (~F.col("leads") | (F.col("a") < F.col("doc_id"))))
         pairs = pairs.select("a", F.col("doc_id").alias("b")).distinct()
         classes = join_classes(classes, similar_pairs(pairs, profiles))
