@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.llm import chat, licenses, queries, url_filter
+from shelfspark.llm import chat, licenses, near_dup, queries, url_filter
 from shelfspark.llm.exact_dedup import exact_duplicates
 from shelfspark.llm.mixing import mix_sources
 from shelfspark.llm.near_dup import near_duplicates
@@ -87,6 +87,22 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_near_duplicates_do_not_depend_on_the_rounds(spark, monkeypatch):
+    """Pairs that the last round rules out have no link: it finds alone what all rounds find."""
+    rng = np.random.default_rng(4)
+    texts = []
+    for k in range(60):
+        words = [f"word{j}" for j in range(150)]
+        for j in rng.integers(0, 150, k % 8):
+            words[j] = f"new{k}x{j}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    classes = lambda: {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    in_rounds = classes()
+    monkeypatch.setattr(near_dup, "LEADERS", ())
+    assert classes() == in_rounds and 1 < len(set(in_rounds.values())) < 60
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, " ".join(["w"] * (1 + k * k % 41)), ["a", "b", None][k % 3]) for k in range(900)] + [(900, None, "empty")]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), (5, 2, 1)).collect()
