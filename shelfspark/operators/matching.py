@@ -36,12 +36,12 @@ def same_product_groups(listings: DataFrame, min_size: int = 2) -> DataFrame:
     key = ["brand_name", "color_group", "_key"]
     groups = keyed.groupBy(*key).agg(
         F.min("listing_id").alias("group_id"),
-        F.countDistinct("listing_id").alias("_n"),
+        F.count(F.lit(1)).alias("_n"),
         F.countDistinct("retailer").alias("n_retailers"))
     groups = groups.filter(F.col("_n") >= min_size)
-    # One row per group: broadcast when checked small, else a shuffle join in which AQE
-    # splits the partition of a very large group.
-    members = keyed.select("listing_id", *key).join(broadcast_if_small(groups), key)
+    # One row per group: AQE broadcasts them when they are few bytes, else it splits the
+    # partition of a very large group.
+    members = keyed.select("listing_id", *key).join(groups, key)
     return members.select("listing_id", "group_id", "n_retailers")
 
 

@@ -73,14 +73,16 @@ def brand_size_group_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def status_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size-row counts by retailer, category and size group with every subtotal (CUBE)."""
-    rows = enriched(spark, base_dir)
-    out = rows.cube("retailer", "category", "size_group").agg(
+    # Counted by all three columns first, so that only the few counts are copied for the subtotals.
+    counts = enriched(spark, base_dir).groupBy("retailer", "category", "size_group").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("status") == "Sanction").alias("n_sanction"),
+        F.count_if(F.col("status") == "Warning").alias("n_warning"))
+    out = counts.cube("retailer", "category", "size_group").agg(
         F.grouping("retailer").cast("int").alias("g_retailer"),
         F.grouping("category").cast("int").alias("g_category"),
         F.grouping("size_group").cast("int").alias("g_size_group"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("status") == "Sanction").cast("long").alias("n_sanction"),
-        F.count_if(F.col("status") == "Warning").cast("long").alias("n_warning"))
+        *[F.sum(c).alias(c) for c in ("n_rows", "n_sanction", "n_warning")])
     return out.select("retailer", "category", "size_group", "g_retailer", "g_category", "g_size_group",
                       "n_rows", "n_sanction", "n_warning")
 
