@@ -204,6 +204,33 @@ def category_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                       "median_price")
 
 
+def brand_price_levels(priced: DataFrame) -> DataFrame:
+    """Median ``price`` per ``brand_name`` and ``category``, relative to the category's median.
+
+    Rows without a price are ignored.  A NULL category is its own group; rows
+    without a brand count only towards their category.
+    """
+    branded = priced.filter("brand_name is not null and price is not null")
+    branded = branded.select(F.struct("brand_name", "category").alias("line"), "price")
+    counts = branded.groupBy("line").agg(F.count(F.lit(1)).alias("n_priced"))
+    medians = exact_median_by(branded, "line", "price").withColumnRenamed("line", "median_of")
+    levels = exact_median_by(priced, "category", "price").select(
+        F.col("category").alias("level_of"), F.col("median_price").alias("category_median"))
+    out = counts.join(medians, F.col("line").eqNullSafe(F.col("median_of")))
+    out = out.join(levels, F.col("line.category").eqNullSafe(F.col("level_of")))
+    index = F.when(F.col("category_median") != 0, F.col("median_price") / F.col("category_median"))
+    return out.select("line.brand_name", "line.category", "n_priced", "median_price", "category_median",
+                      index.alias("price_index"))
+
+
+def brand_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each canonical brand's median latest list price in a category, relative to the whole category's."""
+    state = latest_state(tables.listings(spark, base_dir), ("brand_name", "product_name", "category", "mrp"))
+    state = T.with_category(T.with_canonical_brand(state, tables.brand_aliases(spark, base_dir)))
+    priced = state.select("brand_name", "category", plain_number(F.col("mrp")).alias("price"))
+    return brand_price_levels(tables.write_parquet(priced, new_output_dir(spark, "brand_prices")))
+
+
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate list-price quartiles per category over all distinct fetches.
 

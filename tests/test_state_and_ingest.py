@@ -195,3 +195,15 @@ def test_only_whole_objects_and_plain_numbers_are_accepted(spark):
 
 def test_corrupt_lines_can_be_counted(spark, sf001):
     assert S.json_scan(spark, sf001).filter("_corrupt_record is not null").count() > 0
+
+
+def test_brand_price_levels(spark, sf0001):
+    rows = [("a", "Bras", 10.0), ("a", "Bras", 20.0), ("b", "Bras", 40.0), (None, "Bras", 50.0), ("b", "Bras", None),
+            ("a", None, 5.0), ("c", "Free", 0.0)]
+    levels = S.brand_price_levels(spark.createDataFrame(rows, "brand_name string, category string, price double"))
+    assert {tuple(r) for r in levels.collect()} == {
+        ("a", "Bras", 2, 15.0, 30.0, 0.5), ("b", "Bras", 1, 40.0, 30.0, 40 / 30), ("a", None, 1, 5.0, 5.0, 1.0),
+        ("c", "Free", 1, 0.0, 0.0, None)}
+    whole = {r.category: r.median_price for r in S.category_price_summary(spark, sf0001).collect()}
+    found = S.brand_price_index(spark, sf0001).collect()
+    assert found and all(r.category_median == whole[r.category] for r in found)
