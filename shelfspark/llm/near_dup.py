@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.shingles import MIX, in_groups, mix, shingles
@@ -21,6 +21,8 @@ SAMPLES_PER_BAND = 4
 SLOTS = 1 << 18
 # How many of a bucket's texts are compared with its others in each round; in a last round, all that can have a link.
 LEADERS = (1, 8)
+# Slots by which the weights of two texts are compared before the texts themselves are.
+PARTS = 64
 # Inverse document frequencies are raised to this power for sampling, so that common passages rarely bring texts together.
 SAMPLING_POWER = 4
 
@@ -141,30 +143,57 @@ def text_profiles(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, hashes binary, weights binary, total double")
 
 
-def unshared_weights(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``doc_id``, ``total`` weight, and the weight ``alone`` of the shingles that no other of the ``members`` has.
+def weight_outlines(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Where each text's weight lies: ``doc_id``, ``total``, ``alone`` and ``parts``.
 
-    What a text has alone it shares with no partner, and of the rest, two texts
-    differ by as much as their weights there do, at least.  All differences of two
-    texts of similarity 0.8 come to at most a ninth of their weights' sum, so one
-    of the two has at most an eighth of its own weight alone.
+    ``alone`` is the weight of the shingles that no other of the ``members`` has,
+    ``parts`` that of the others, by hash slot.  ``can_be_similar`` uses them.  They
+    are NULL for an id that stands for several texts, any of which may be linked.
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, x, v in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            for doc_id, x in zip(*(batch.column(k).to_pylist() for k in range(2))):
                 hashes = np.frombuffer(x, "<i4")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(hashes), doc_id)), pa.array(hashes), pa.array(np.frombuffer(v, "<f4"))],
-                    names=["doc_id", "hash", "weight"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc_id)), pa.array(hashes)],
+                                                 names=["doc_id", "hash"])
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, v, once in zip(*(batch.column(k).to_pylist() for k in range(1, 4))):
+                hashes, weights = np.frombuffer(x, "<u4"), np.frombuffer(v, "<f4")
+                own = np.isin(hashes, np.array(once or [], "<i4").view("<u4"))
+                parts = np.bincount(hashes[~own] % PARTS, weights[~own], PARTS)
+                rows.append((float(weights.sum()), float(weights[own].sum()), parts.astype(np.float32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array([r[k] for r in rows], t) for k, t in
+                                    enumerate([pa.float64(), pa.float64(), pa.list_(pa.float32())]))],
+                names=["doc_id", "total", "alone", "parts"])
 
     own = profiles.join(members, "doc_id")
-    each = own.select("doc_id", "hashes", "weights").mapInArrow(spread, "doc_id long, hash int, weight float")
-    once = each.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("w"))
-    once = once.filter("n = 1").groupBy("doc_id").agg(F.sum("w").alias("w"))
-    # An id that stands for several texts may be linked by any of them: its weight alone is unknown.
-    totals = own.groupBy("doc_id").agg(F.max("total").alias("total"), F.count(F.lit(1)).alias("texts"))
-    alone = F.when(F.col("texts") == 1, F.coalesce("w", F.lit(0.0)))
-    return totals.join(once, "doc_id", "left").select("doc_id", "total", alone.alias("alone"))
+    each = own.select("doc_id", "hashes").mapInArrow(spread, "doc_id long, hash int")
+    once = each.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
+    once = once.groupBy("doc_id").agg(F.collect_list("hash").alias("once"))
+    outlines = (own.join(once, "doc_id", "left").select("doc_id", "hashes", "weights", "once")
+                   .mapInArrow(outline, "doc_id long, total double, alone double, parts array<float>"))
+    single = lambda name: F.when(F.count(F.lit(1)) == 1, F.first(name)).alias(name)
+    return outlines.groupBy("doc_id").agg(single("total"), single("alone"), single("parts"))
+
+
+def can_be_similar(a: str, b: str) -> Column:
+    """Whether the texts with the outlines in columns ``a`` and ``b`` may have a similarity of 0.8.
+
+    The differences of two such texts' weights come to at most a ninth of the
+    weights' sum.  They are at least what each has alone and, in every slot, the
+    difference of the rest.
+    """
+    most = (F.col(f"{a}.total") + F.col(f"{b}.total")) / 9 + 0.01
+    alone = F.col(f"{a}.alone") + F.col(f"{b}.alone")
+    # The difference over all slots is quick to tell and rules out most pairs.
+    overall = F.abs(F.col(f"{a}.total") - F.col(f"{a}.alone") - F.col(f"{b}.total") + F.col(f"{b}.alone"))
+    gaps = F.zip_with(f"{a}.parts", f"{b}.parts", lambda x, y: F.abs(x - y).cast("double"))
+    by_slot = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+    return F.coalesce(alone + overall <= most, F.lit(True)) & F.coalesce(alone + by_slot <= most, F.lit(True))
 
 
 def similar_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -222,8 +251,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     3. Texts that share a band are compared, but not all with all: in each round
        every bucket compares its texts with a few of them, which are then done,
        and so are buckets that have become one class.  Of what two rounds leave
-       open, all pairs are compared that can be similar given what each text has
-       alone (``unshared_weights``), so no link between classes is missed.
+       open, all pairs are compared that can be similar given where their weights
+       lie (``can_be_similar``), so no link between classes is missed.
 
     A NULL text is empty; empty texts are one class.  Rows with a NULL ``doc_id``
     are not compared: each is its own class, NULL, and kept.  A ``doc_id`` on
@@ -254,22 +283,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         # Only where texts of different classes are left.
         rows = rows.join(sizes.filter("low != high").select("bucket", "least", "n"), "bucket")
         if leaders is None:
-            rows = rows.join(unshared_weights(rows.select("doc_id").distinct(), profiles), "doc_id")
-            leads = F.coalesce(F.col("alone") <= F.col("total") / 8 + 0.01, F.lit(True))
+            outlines = weight_outlines(rows.select("doc_id").distinct(), profiles)
+            rows = rows.join(outlines.select("doc_id", F.struct("total", "alone", "parts").alias("outline")), "doc_id")
+            # Of two similar texts, neither has more than a fifth of its weight alone, and one at most an eighth.
+            share = F.coalesce(F.col("outline.alone") - 0.01, F.lit(0.0)) / F.coalesce("outline.total", F.lit(1.0))
+            rows, leads = rows.filter(share <= 1 / 5), share <= 1 / 8
         else:
-            rows = rows.withColumns({"alone": F.lit(0.0), "total": F.lit(0.0)})
+            rows = rows.withColumn("outline", F.lit(None))
             leads = (F.col("doc_id") == F.col("least") if leaders == 1
                      else F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n")) < leaders)
-        rows = rows.select("bucket", "doc_id", "class_id", leads.alias("leads"), "alone", "total").checkpoint()
+        rows = rows.select("bucket", "doc_id", "class_id", leads.alias("leads"), "outline").checkpoint()
         if rows.isEmpty():
             break
         one = rows.filter("leads").select("bucket", F.col("doc_id").alias("a"), F.col("class_id").alias("class_a"),
-                                          F.col("alone").alias("alone_a"), F.col("total").alias("total_a"))
-        alone, total = F.col("alone") + F.col("alone_a"), F.col("total") + F.col("total_a")
-        apart = F.abs(F.col("total") - F.col("alone") - F.col("total_a") + F.col("alone_a"))
+                                          F.col("outline").alias("outline_a"))
         pairs = rows.join(one, "bucket").filter((F.col("class_a") != F.col("class_id"))
-                                                & F.coalesce(alone + apart <= total / 9 + 0.01, F.lit(True))
                                                 & (~F.col("leads") | (F.col("a") < F.col("doc_id"))))
+        if leaders is None:
+            pairs = pairs.filter(can_be_similar("outline", "outline_a"))
         pairs = pairs.select("a", F.col("doc_id").alias("b")).distinct()
         classes = join_classes(classes, similar_pairs(pairs, profiles))
         buckets = rows.filter("not leads").select("doc_id", "bucket")
