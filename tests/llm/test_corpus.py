@@ -103,6 +103,22 @@ def test_near_duplicates_do_not_depend_on_the_rounds(spark, monkeypatch):
     assert classes() == in_rounds and 1 < len(set(in_rounds.values())) < 60
 
 
+def test_outlines_rule_out_no_similar_pair(spark):
+    rng = np.random.default_rng(5)
+    base = [f"w{k}" for k in range(120)]
+    texts = [" ".join(f"x{rng.integers(1000)}" if rng.random() < n / 600 else w for w in base) for n in range(30)]
+    docs = spark.createDataFrame([*enumerate(texts), (3, "another text of the same id")], "doc_id long, text string")
+    weights = near_dup.shingle_weights(docs)
+    profiles = near_dup.text_profiles(docs, weights).checkpoint()
+    outlines = near_dup.weight_outlines(docs.select("doc_id").distinct(), profiles)
+    side = lambda name: outlines.select(F.col("doc_id").alias(name), F.struct("total", "alone", "parts").alias(f"of_{name}"))
+    pairs = side("a").join(side("b"), F.col("a") < F.col("b")).withColumn("can", near_dup.can_be_similar("of_a", "of_b"))
+    can = {(r.a, r.b) for r in pairs.filter("can").select("a", "b").collect()}
+    similar = {(r.a, r.b) for r in near_dup.similar_pairs(pairs.select("a", "b"), profiles).collect()}
+    assert similar and similar <= can
+    assert len(can) < pairs.count()
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, " ".join(["w"] * (1 + k * k % 41)), ["a", "b", None][k % 3]) for k in range(900)] + [(900, None, "empty")]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), (5, 2, 1)).collect()
