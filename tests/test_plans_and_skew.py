@@ -8,6 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.operators.joins import broadcast_if_small
 from shelfspark.operators.keys import dense_keys, number_entities
 from shelfspark.operators.quality import dedup_audit, dedup_rows
 from shelfspark.operators.state import latest_per_key
@@ -84,3 +85,10 @@ def test_hot_key_sequence_plan_is_range_sliced(spark):
     hot = seq.filter(F.col("listing_id") == 7).orderBy("ts", "request_id").collect()
     assert hot[0].prev_payload is None
     assert all(b.prev_payload == a.payload for a, b in zip(hot, hot[1:]))
+
+
+def test_wide_lookups_are_not_broadcast(spark):
+    rows = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(broadcast_if_small(rows)) and hinted(broadcast_if_small(rows.limit(0)))
+    assert not hinted(broadcast_if_small(rows, max_bytes=5000))
