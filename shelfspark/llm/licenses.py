@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,73 +31,137 @@ NOTICES = {
 
 def plain_words(text: Column) -> Column:
     """Lower-case words with one blank between; everything but letters and digits separates words."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    return F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
 
 
 def _pairs_of(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def _pairs(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
-    first, second = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.zip_with(first, second, lambda a, b: F.concat_ws(" ", a, b)))
+def _pairs(text: Column) -> Column:
+    """Pairs of neighbouring words, in order."""
+    words = F.split(plain_words(text), " ")
+    return F.transform(F.array(words), lambda w: F.zip_with(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))[0]
+
+
+def _least(pairs: Sequence[str], dice: float) -> int:
+    """How many of a template's distinct pairs a passage has at least if it reaches ``dice``."""
+    return math.ceil(dice / (2 - dice) * len(set(pairs)) - 1e-9)
 
 
 def _needed(pairs: list[str], dice: float) -> list[str]:
     """Pairs of which a passage has at least one if it reaches ``dice``.
 
-    Such a passage has at least ``dice / (2 - dice)`` of the template's pairs,
-    so of any list with one pair more than may be missing it has one.  Pairs
-    with long words are the rarest.
+    Of any list with one pair more than may be missing it has one.  Pairs that
+    the template has once tell best where it begins, and those with long words
+    are the rarest.
     """
-    missing = len(pairs) - math.ceil(dice / (2 - dice) * len(pairs) - 1e-9)
-    return sorted(pairs, key=lambda p: max(map(len, p.split())), reverse=True)[:missing + 1]
-
-
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, dice: float = DICE) -> DataFrame:
-    """Licence notices in every document: ``doc_id``, ``license``, ``dice``, ``passage``, ``n_passages``.
-
-    ``docs`` has ``doc_id`` and ``text``; ``notices`` maps names to templates, a
-    list that is written into the plan and so stays within some hundreds.  A
-    document's passages are its lines, their sentences and the whole text.  A
-    passage matches a template if the Dice coefficient of their sets of word
-    pairs is at least ``dice``.  The coefficient bounds how much the sets' sizes
-    can differ, so most templates are ruled out by a passage's length; and texts
-    and passages without any of the pairs that a match must have (``_needed``)
-    are left out first.  Neither changes the result.
-
-    One row per document and matching template, with the best passage (ties: the
-    first in code-point order) and the number of matching passages.  Documents without notices, NULL
-    and empty texts give no rows.  Templates of fewer than two words never match.
-    Rows that repeat a ``doc_id`` count as one document; NULL is an id too.
+    times = Counter(pairs)
+    return sorted(times, key=lambda p: (times[p] > 1, -max(map(len, p.split())), p))[:len(times) - _least(pairs, dice) + 1]
+
+
+def _telling_words(templates: list[list[str]], dice: float) -> list[str]:
+    """Words of which a passage has at least one if it reaches ``dice`` with any template.
+
+    A template's words are taken until more of its pairs have one than may be
+    missing: first those that are taken already, then long ones in many pairs.
     """
-    pairs = {name: _pairs_of(text) for name, text in notices.items() if _pairs_of(text)}
+    taken: set[str] = set()
+    for pairs in sorted(templates, key=len):
+        left = {p for p in pairs if not taken & {*p.split()}}
+        while len(left) >= _least(pairs, dice):
+            uses = Counter(w for p in left for w in {*p.split()})
+            taken.add(max(uses, key=lambda w: (min(len(w), 7), uses[w], w)))
+            left = {p for p in left if not taken & {*p.split()}}
+    return sorted(taken)
+
+
+def _has_any(text: Column, words: list[str]) -> Column:
+    """Whether one of the words is in the text, by one pass over it: the words are grouped by their first letters."""
+    groups = (f"{first}(?:{'|'.join(w[1:] for w in of)})" for first, of in groupby(sorted(words), itemgetter(0)))
+    return F.rlike(F.concat(F.lit(" "), F.lower(text)), F.lit(rf"[^a-z](?:{'|'.join(groups)})(?![a-z])"))
+
+
+def _windows(text: Column, pairs: Column, dice: float) -> Column:
+    """Runs of as many words as the template has that reach ``dice``, as they stand in the text.
+
+    Each begins where the template would if one of the needed pairs stood at its place in it.
+    """
+    hits = F.filter(F.transform(pairs, lambda p, k: k - F.get("places", F.array_position("needed", p).cast("int") - 1)),
+                    lambda k: k.isNotNull())
+    starts = F.array_distinct(F.transform(hits, lambda k: F.greatest(k, F.lit(0))))
+    run = lambda k: F.slice(pairs, k + 1, F.col("n_words") - 1)
+    good = F.filter(starts, lambda k: _dice(run(k)) >= dice)
+    pieces = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    return F.when(F.size(good) > 0, F.transform(F.array(pieces), lambda all_: F.transform(
+        good, lambda k: F.rtrim(F.array_join(F.slice(all_, k + 1, F.col("n_words")), ""))))[0]).otherwise(F.array().cast("array<string>"))
+
+
+def _dice(pairs: Column) -> Column:
+    return 2 * F.size(F.array_intersect(pairs, "wanted")) / (F.size(F.array_distinct(pairs)) + F.size("wanted"))
+
+
+def _best_of_each_place(found: Column) -> Column:
+    """Of matches that overlap, the one that shares most pairs with its template; of different licences, all that share as many."""
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    equal = lambda a, b: (a["rank"] == b["rank"]) & (a["license"] != b["license"])
+    return F.aggregate(found, F.filter(found, lambda _: F.lit(False)), lambda kept, m: F.when(
+        F.exists(kept, lambda k: overlap(k, m) & ~equal(k, m)), kept).otherwise(F.concat(kept, F.array(m))))
+
+
+def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] = NOTICES, dice: float = DICE) -> DataFrame:
+    """Licence notices and texts in every document: ``doc_id``, ``license``, ``dice``, ``passage``, ``n_passages``.
+
+    ``docs`` has ``doc_id`` and ``text``; ``notices`` maps names to one or more
+    templates, some hundreds at most.  A
+    document's passages are its lines, paragraphs, their sentences, the whole
+    text, and runs of as many words as the template has (``_windows``), so it
+    does not matter how a notice is wrapped or what stands around it.  A passage
+    matches a template if the Dice coefficient of their sets of word pairs is at
+    least ``dice``.  Texts without any of the words that a match must have
+    (``_telling_words``), and templates of which a text has too few pairs, are
+    left out first, which does not change the result.
+
+    Licences resemble each other, so where matches overlap, the closest counts
+    (``_best_of_each_place``).  One row per document and licence, with the best
+    passage (ties: the first in code-point order) and the number of places.
+    Documents without notices, NULL and empty texts give no rows.  Templates of
+    fewer than two words never match.  Rows that repeat a ``doc_id`` count as one
+    document; NULL is an id too.
+    """
+    listed = [(name, _pairs_of(text)) for name, texts in notices.items()
+              for text in ([texts] if isinstance(texts, str) else texts)]
+    listed = [(name, pairs) for name, pairs in listed if pairs]
     result = "doc_id", "license", "dice", "passage", "n_passages"
-    if not pairs:
+    if not listed:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("dice"), F.lit("").alias("passage"),
                            F.lit(0).cast("long").alias("n_passages")).filter(F.lit(False)).select(*result)
-    needed = sorted({p for of in pairs.values() for p in _needed(of, dice)})
-    words = sorted({max(p.split(), key=len) for p in needed})
-    # Inside the array's function, the text is prepared once for all searches in it.
-    has_any = lambda text, parts: F.transform(F.array(text), lambda t: reduce(or_, (F.contains(t, F.lit(p)) for p in parts)))[0]
-    has_pair = lambda text: has_any(F.concat(F.lit(" "), plain_words(text), F.lit(" ")), [f" {p} " for p in needed])
+    needed = [_needed(pairs, dice) for _, pairs in listed]
+    templates = docs.sparkSession.createDataFrame(pa.table({
+        "license": [name for name, _ in listed], "n_words": pa.array([len(p) + 1 for _, p in listed], pa.int32()),
+        "least": pa.array([_least(p, dice) for _, p in listed], pa.int32()), "wanted": [sorted({*p}) for _, p in listed],
+        "needed": needed, "places": pa.array([[p.index(x) for x in n] for (_, p), n in zip(listed, needed)], pa.list_(pa.int32()))}))
+
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    texts = texts.filter(has_any(F.lower("text"), words)).filter(has_pair(F.col("text")))
-
-    cuts = F.concat(F.array("text"), F.split("text", r"\n"), F.split("text", r"\n|(?<=[.!?])\s+"))
-    passages = texts.select("doc_id", F.explode(F.array_distinct(cuts)).alias("passage")).filter(has_pair(F.col("passage")))
-    passages = passages.withColumn("pairs", _pairs(F.split(plain_words(F.col("passage")), " ")))
-    templates = F.array(*[F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, p)).alias("wanted"))
-                          for n, p in pairs.items()])
-    bound = dice / (2 - dice) - 1e-9
-    size, other = F.size("pairs"), lambda t: F.size(t["wanted"])
-    fitting = F.filter(templates, lambda t: (size >= bound * other(t)) & (other(t) >= bound * size))
-    matched = passages.select("doc_id", "passage", "pairs", F.inline(fitting))
-    common = F.size(F.array_intersect("pairs", "wanted"))
-    scored = matched.select("doc_id", "license", "passage",
-                            (2 * common / (F.size("pairs") + F.size("wanted"))).alias("dice")).filter(F.col("dice") >= dice)
-    best = F.min(F.struct((-F.col("dice")).alias("d"), "passage"))
-    return (scored.groupBy("doc_id", "license").agg(best.alias("best"), F.count(F.lit(1)).alias("n_passages"))
+    texts = texts.filter(_has_any(F.col("text"), _telling_words([p for _, p in listed], dice)))
+    texts = texts.withColumn("pairs", _pairs(F.col("text")))
+    # Most texts have few pairs of any template, so few templates are left to look at one by one.
+    every = docs.sparkSession.createDataFrame(pa.table({"every": [sorted({p for _, of in listed for p in of})]}))
+    known = texts.crossJoin(F.broadcast(every)).select("doc_id", "text", "pairs", F.array_intersect("every", "pairs").alias("known"))
+    likely = known.join(F.broadcast(templates), (F.size("known") >= F.col("least"))
+                        & (F.size(F.array_intersect("known", "wanted")) >= F.col("least")))
+
+    cuts = F.concat(F.array("text"), *(F.split("text", cut) for cut in (
+        r"\n", r"\n|(?<=[.!?])\s+", r"\n\s*\n", r"\n\s*\n|(?<=[.!?])\s+")), _windows(F.col("text"), F.col("pairs"), dice))
+    passages = likely.select("doc_id", "text", "license", "wanted", F.explode(F.array_distinct(cuts)).alias("passage"))
+    scored = passages.withColumn("own", _pairs(F.col("passage"))).withColumn("dice", _dice(F.col("own"))).filter(F.col("dice") >= dice)
+    start, common = F.position("passage", "text"), F.size(F.array_intersect("own", "wanted"))
+    match = F.struct(F.struct((-common).alias("common"), (-F.col("dice")).alias("d")).alias("rank"), "passage", "license",
+                     start.alias("start"), (start + F.length("passage")).alias("end"))
+    found = scored.groupBy("doc_id", F.xxhash64("text").alias("text")).agg(F.array_sort(F.collect_set(match)).alias("found"))
+    places = found.select("doc_id", F.explode(_best_of_each_place(F.col("found"))).alias("m"))
+    best = F.min(F.struct("m.rank.d", "m.passage"))
+    return (places.groupBy("doc_id", "m.license").agg(best.alias("best"), F.count(F.lit(1)).alias("n_passages"))
                   .select("doc_id", "license", (-F.col("best.d")).alias("dice"), "best.passage", "n_passages"))

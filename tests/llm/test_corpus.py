@@ -204,5 +204,13 @@ def test_licenses_match_brute_force(spark):
                 a, b = pairs(passage), pairs(notice)
                 if a and 2 * len(a & b) / (len(a) + len(b)) >= 0.8:
                     want.add((k, name))
-    found = licenses.scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    found = licenses.scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), licenses.NOTICES)
     assert {(r.doc_id, r.license) for r in found.collect()} == want and len(want) > 9
+
+
+def test_wrapped_license_notice(spark):
+    # The notice goes on in the next line, between others.
+    text = "A book.\nThis work is licensed under the GNU\nGeneral Public License, version 3.\nChapter one begins here."
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), licenses.NOTICES).collect()
+    assert [(r.license, r.dice, r.passage, r.n_passages) for r in found] == [
+        ("GPL-3.0", 1.0, "This work is licensed under the GNU\nGeneral Public License, version 3.", 1)]
