@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,68 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 
+# How licences are called after "under the" or "terms of the".
+TITLES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2 license"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3 license"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+SPDX = {
+    **{name: [name] for name in [*TITLES, "CC0-1.0", "Unlicense"] if "GPL" not in name},
+    **{name: [name, f"{name}-only", f"{name}-or-later", f"{name}+"] for name in TITLES if "GPL" in name},
+}
+_GNU_HEADER = ("{it} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public "
+               "License as published by the Free Software Foundation; either version {version} of the License, or (at your "
+               "option) any later version. ")
+_GNU_WARRANTY = ("{it} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+                 "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License "
+                 "for more details.")
+_GNU = {"GPL-2.0": ("This program", "", "2"), "GPL-3.0": ("This program", "", "3"), "LGPL-2.1": ("This library", "Lesser ", "2.1"),
+        "LGPL-3.0": ("This library", "Lesser ", "3"), "AGPL-3.0": ("This program", "Affero ", "3")}
+# Headers of source files.
+HEADERS = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+        'an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+        "specific language governing permissions and limitations under the License."],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "MIT": ["Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
+    **{name: [text.format(it=it, kind=kind, version=version) for text in (_GNU_HEADER, _GNU_HEADER + _GNU_WARRANTY)]
+       for name, (it, kind, version) in _GNU.items()},
+}
+
+
+def license_templates() -> dict[str, list[str]]:
+    """Notices, file headers and full texts of each licence, by SPDX identifier."""
+    found = {name: [notice] for name, notice in NOTICES.items()}
+    for name, titles in TITLES.items():
+        found.setdefault(name, []).extend(f"{start} the {title}" for title in titles for start in ("under", "terms of"))
+    for name, ids in SPDX.items():
+        found.setdefault(name, []).extend(f"SPDX-License-Identifier: {i}" for i in ids)
+    for name in ("MIT", "Apache-2.0"):
+        found[name] += [f"SPDX-License-Identifier: {either}" for either in ("MIT OR Apache-2.0", "Apache-2.0 OR MIT")]
+    for name, headers in HEADERS.items():
+        found.setdefault(name, []).extend(headers)
+    for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        found.setdefault(file.stem, []).append(file.read_text("utf-8"))
+    return found
+
 
 def plain_words(text: Column) -> Column:
     """Lower-case words with one blank between; everything but letters and digits separates words."""
@@ -111,11 +174,11 @@ def _best_of_each_place(found: Column) -> Column:
         F.exists(kept, lambda k: overlap(k, m) & ~equal(k, m)), kept).otherwise(F.concat(kept, F.array(m))))
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] = NOTICES, dice: float = DICE) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] | None = None, dice: float = DICE) -> DataFrame:
     """Licence notices and texts in every document: ``doc_id``, ``license``, ``dice``, ``passage``, ``n_passages``.
 
     ``docs`` has ``doc_id`` and ``text``; ``notices`` maps names to one or more
-    templates, some hundreds at most.  A
+    templates (default: ``license_templates``), some hundreds at most.  A
     document's passages are its lines, paragraphs, their sentences, the whole
     text, and runs of as many words as the template has (``_windows``), so it
     does not matter how a notice is wrapped or what stands around it.  A passage
@@ -131,7 +194,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] =
     fewer than two words never match.  Rows that repeat a ``doc_id`` count as one
     document; NULL is an id too.
     """
-    listed = [(name, _pairs_of(text)) for name, texts in notices.items()
+    listed = [(name, _pairs_of(text)) for name, texts in (license_templates() if notices is None else notices).items()
               for text in ([texts] if isinstance(texts, str) else texts)]
     listed = [(name, pairs) for name, pairs in listed if pairs]
     result = "doc_id", "license", "dice", "passage", "n_passages"

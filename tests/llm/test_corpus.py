@@ -208,6 +208,46 @@ def test_licenses_match_brute_force(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == want and len(want) > 9
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining
+a copy of this software and associated documentation files (the
+'Software'), to deal in the Software without restriction, including
+without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to
+permit persons to whom the Software is furnished to do so, subject to
+the following conditions:
+
+The above copyright notice and this permission notice shall be
+included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED 'AS IS', WITHOUT WARRANTY OF ANY KIND,
+EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+GPL_HEADER = """/* frob.c - made-up file
+ * This file is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+ */
+int main(void) { return 0; }"""
+
+
+@pytest.mark.parametrize("surroundings", ["{}", PROSE + "\n{}\n" + PROSE])
+def test_licenses_as_they_are_written(spark, surroundings):
+    texts = {
+        "MIT": [MIT_TEXT, "This project is licensed under the MIT License.", "// SPDX-License-Identifier: MIT"],
+        "GPL-2.0": [GPL_HEADER, "# SPDX-License-Identifier: GPL-2.0-or-later"],
+        "BSD-3-Clause": ["// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."],
+        "Apache-2.0": ["This crate is distributed under the terms of the Apache License\n(Version 2.0)."],
+    }
+    rows = [(name, surroundings.format(text)) for name, of in texts.items() for text in of] + [(None, PROSE)]
+    found = licenses.scan_licenses(spark.createDataFrame([(k, t) for k, (_, t) in enumerate(rows)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [(k, name) for k, (name, _) in enumerate(rows) if name]
+
+
 def test_wrapped_license_notice(spark):
     # The notice goes on in the next line, between others.
     text = "A book.\nThis work is licensed under the GNU\nGeneral Public License, version 3.\nChapter one begins here."
