@@ -94,18 +94,20 @@ def learned_quality(spark: SparkSession, base_dir: str) -> DataFrame:
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
-def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Allow or block each page by its url.
+def url_examples(pages: DataFrame) -> DataFrame:
+    """Labelled urls (``url``, ``label``): to block if the host has a blocked word, to allow if it is any other.
 
-    Examples for the trees are the urls that a rule decides, and those whose
-    host has a blocked word.
+    What the rules say of paths is left out: it tells nothing of pages that no rule covers.
     """
-    pages = read_table(spark, base_dir, "pages")
-    host, path = url_filter.url_parts(F.col("url"))
+    host, _ = url_filter.url_parts(F.col("url"))
     named = F.rlike(host, F.lit("|".join(BLOCKED_WORDS)))
-    verdict = url_filter.matching_rule(host, path, URL_RULES)["verdict"]
-    label = F.when(named | (verdict == "block"), 1).when(verdict == "allow", 0)
-    return url_filter.judge_urls(pages, URL_RULES, pages.select("url", label.alias("label")))
+    return pages.select("url", F.when(host != "", named.cast("int")).alias("label"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block each page by its url."""
+    pages = read_table(spark, base_dir, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_examples(pages))
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -192,6 +192,29 @@ def test_urls(spark):
     assert (rows[0].host, rows[0].path, rows[7].host, rows[6].path) == ("example.org", "/es/1", "", "")
 
 
+def test_learned_urls_on_held_out_hosts(spark):
+    # Made-up hosts under three suffixes; every seventh has a blocked word. A quarter of the hosts is held out.
+    rows = []
+    for k in range(1200):
+        name = f"{('free', 'cheap', 'best')[k % 3]}-{queries.BLOCKED_WORDS[k % 6]}{k}" if k % 7 == 0 else f"{('www', 'm', 'blog')[k % 3]}.site{k}"
+        rows.append((k, f"https://{name}.example.{('com', 'net', 'org')[k // 7 % 3]}/{('en', 'fr', 'de', 'es')[k // 3 % 4]}/{k * 37 % 9000}"))
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    examples = queries.url_examples(pages.filter("page_id % 4 != 1"))
+    judged = url_filter.judge_urls(pages.filter("page_id % 4 = 1"), queries.URL_RULES, examples).collect()
+    blocked = {True: [], False: []}
+    for r in judged:
+        if r.rule is None:
+            blocked[r.page_id % 7 == 0].append(r.verdict == "block")
+    assert len(blocked[False]) > 50 and np.mean(blocked[False]) < 0.02
+    assert len(blocked[True]) > 5 and np.mean(blocked[True]) > 0.9
+
+
+def test_ordinary_pages_without_a_rule_are_allowed(spark):
+    verdicts = queries.url_verdicts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).filter("rule is null and host != ''")
+    ordinary = verdicts.filter(~F.rlike("host", F.lit("|".join(queries.BLOCKED_WORDS)))).collect()
+    assert len(ordinary) > 1000 and np.mean([r.verdict == "block" for r in ordinary]) < 0.02
+
+
 def test_licenses_match_brute_force(spark):
     # Made-up texts around licence notices, some reworded.
     texts = [f"Some text.\n{n}\nMore text." for n in licenses.NOTICES.values()] + [
