@@ -14,8 +14,9 @@ from shelfspark.session import checkpoint_root
 
 WORDS = 5
 SIMILARITY = 0.8
-# Two texts of similarity 0.8 agree in all samples of some band with probability 0.998.
-BANDS = 12
+# Two texts of similarity 0.8 share some band with probability 0.999 if all their shingles weigh the same.  If they
+# differ in rare shingles and share only the commonest, their sampled similarity is 0.72 and the probability 0.996.
+BANDS = 18
 SAMPLES_PER_BAND = 4
 # Document frequencies are kept for this many hash slots, whatever the size of the corpus.
 SLOTS = 1 << 18
@@ -24,7 +25,7 @@ LEADERS = (1, 8)
 # Slots by which the weights of two texts are compared before the texts themselves are.
 PARTS = 64
 # Inverse document frequencies are raised to this power for sampling, so that common passages rarely bring texts together.
-SAMPLING_POWER = 4
+SAMPLING_POWER = 3
 
 _DRAWS = 1 << 16
 
@@ -69,13 +70,14 @@ def _bodies(column: pa.Array) -> list[bytes]:
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each hash slot, between 1 (in every text) and 1.25 (in none).
+    """Inverse document frequency of each hash slot, between 1 (in every text) and 1.25 (rare).
 
     Every text's distinct shingles are counted; what comes to the driver are
-    ``SLOTS`` sums.  Shingles that share a slot share its frequency, which can
-    only lower a weight.  The narrow range keeps the similarity of two texts
-    close to the plain share of common shingles, with common passages counting
-    for less.
+    ``SLOTS`` sums.  Shingles that share a slot share its frequency.  What
+    unrelated shingles add to a slot is the same share of all texts at every
+    size of the corpus; up to twice that share, a shingle counts as rare.  The
+    narrow range keeps the similarity of two texts close to the plain share of
+    common shingles, with common passages counting for less.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, texts = np.zeros(SLOTS, np.int64), 0
@@ -95,8 +97,10 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     total = int(n[slots < 0].sum())
     seen = np.zeros(SLOTS)
     seen[slots[slots >= 0]] = n[slots >= 0]
-    rarity = np.log((total + 2) / (np.minimum(seen, total) + 1)) / np.log(total + 2)
-    return (1 + rarity / 4).astype(np.float32)
+    rare = max(1.0, 2 * seen.mean())
+    most = max(total, rare) + 2
+    rarity = np.log(most / (np.maximum(seen, rare) + 1)) / np.log(most / (rare + 1))
+    return (1 + np.clip(rarity, 0, 1) / 4).astype(np.float32)
 
 
 def _weigh(hashes: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -126,15 +130,20 @@ def sampled_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def text_profiles(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, the upper 32 bits of each shingle's hash in order, each shingle's weight, and their sum."""
+    """``doc_id``, the distinct upper 32 bits of the shingles' hashes in order, the weight of each, and their sum.
+
+    Shingles of one text that agree in these bits count as one, with their weights added.
+    """
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bodies = _bodies(batch.column(1))
             for a, b in in_groups(bodies):
                 owner, hashes, times = shingles(bodies[a:b], WORDS)
-                cuts = np.searchsorted(owner, np.arange(1, b - a))
-                parts = [np.split((hashes >> np.uint64(16)).astype("<u4"), cuts),
-                         np.split(_weigh(hashes, times, weights).astype("<f4"), cuts)]
+                short = hashes >> np.uint64(16)
+                first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (short[1:] != short[:-1])]))
+                cuts = np.searchsorted(owner[first], np.arange(1, b - a))
+                parts = [np.split(short[first].astype("<u4"), cuts),
+                         np.split(np.add.reduceat(_weigh(hashes, times, weights), first).astype("<f4"), cuts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], *(pa.array([x.tobytes() for x in p], pa.binary()) for p in parts),
                      pa.array([float(w.sum()) for w in parts[1]])],
