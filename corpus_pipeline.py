@@ -25,27 +25,38 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return keep_good(docs, quality_field(spark, base_dir), GOOD_SCORE)
 
 
-def without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that ``judged`` (``doc_id``, ``kept``) does not drop."""
-    return docs.join(judged.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, stored whole as ``document`` under a number of their own in ``doc_id``.
+
+    Rows can then be told apart that share an id or have none.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("document"))
+    return write_parquet(rows, new_output_dir(spark, "numbered_documents"))
+
+
+def kept_documents(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents of ``rows`` (from ``numbered``) that ``judged`` (``doc_id``, ``kept``) does not drop."""
+    return rows.join(judged.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of all that differ in white space only."""
-    return without(docs, exact_duplicates(docs.select("doc_id", one_blank(text_or_empty()).alias("text"))))
+    rows = numbered(spark, docs)
+    texts = rows.select("doc_id", one_blank(text_or_empty("document.text")).alias("text"))
+    return kept_documents(rows, exact_duplicates(texts))
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
-    return without(docs, near_duplicates(docs))
+    rows = numbered(spark, docs)
+    return kept_documents(rows, near_duplicates(rows.select("doc_id", "document.text")))
 
 
 def balanced_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents as often as the mix of sources takes them; those without an id once."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS).select("doc_id", "copies")
-    times = F.coalesce("copies", F.lit(1))
-    taken = docs.join(copies, "doc_id", "left").withColumn("copy", F.explode(F.array_repeat(F.lit(1), times)))
-    return taken.select(*docs.columns)
+    """The documents as often as the mix of sources takes them."""
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    mixed = mix_sources(rows, SOURCE_WEIGHTS, carried=["document"]).filter("copies > 0")
+    return mixed.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
