@@ -93,13 +93,11 @@ def document_rate(tilt, size, mean, most_repeats: float):
     return F.least(F.lit(float(most_repeats)), F.exp(F.least(F.lit(50.0), tilt * size / mean)))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most_repeats: int = 2,
-                carried: Sequence[str] = ()) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most_repeats: int = 2) -> DataFrame:
     """How often each document enters a mix that gives every source its target size.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; of its other columns, those
-    in ``carried`` are returned too.  Sizes are words; targets are those of
-    ``source_targets``.  Entropy balancing gives each size in a source its rate
+    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are not read.
+    Sizes are words; targets are those of ``source_targets``.  Entropy balancing gives each size in a source its rate
     (``balanced_tilts``), and rates are rounded to copies: along a source's
     documents in order of size, a copy is due whenever the running sum of rates
     passes a whole number.  Where that sum starts is chosen for each source such
@@ -113,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     and rows without an id are rounded row by row.
     """
     checkpoint_root(docs.sparkSession)
-    sized = docs.select("doc_id", "source", word_count(text_or_empty()).alias("size"), *carried).checkpoint()
+    sized = docs.select("doc_id", "source", word_count(text_or_empty()).alias("size")).checkpoint()
     histogram = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     targets = source_targets(histogram.select("source", (F.col("size") * F.col("n")).alias("size")),
                              weights, share, most_repeats)
@@ -126,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
                          "source_size", "target").checkpoint()
     same = F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
     in_slice = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col("parts")).alias("slice")
-    slices = (sized.select("doc_id", "source", "size").join(rated, same)
+    slices = (sized.join(rated, same)
                    .groupBy("source", "size", in_slice).agg(
                        F.count(F.lit(1)).alias("n"), F.max("rate").alias("rate"), F.max("target").alias("target")))
     along = Window.partitionBy("source").orderBy("size", "slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -150,4 +148,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     ranked = ranked.join(slices, F.col("source").eqNullSafe(F.col("o")) & (F.col("size") == F.col("y"))
                          & (F.col("slice") == F.col("k")))
     copies = F.least(F.lit(most_repeats), due(F.col("rank")) - due(F.col("rank") - 1)).cast("int")
-    return ranked.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), *carried)
+    return ranked.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
