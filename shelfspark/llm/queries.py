@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import url_filter
+from shelfspark.llm import url_filter, warc
 from shelfspark.llm.chat import conversation_digests, format_conversations, read_turns
 from shelfspark.llm.exact_dedup import exact_duplicates
 from shelfspark.llm.licenses import scan_licenses
@@ -18,6 +18,7 @@ from shelfspark.llm.quality_crf import score_quality, train_quality_field
 from shelfspark.llm.quality_rules import judge_quality
 from shelfspark.llm.text import one_blank, text_or_empty
 from shelfspark.llm.token_counts import count_tokens
+from shelfspark.session import new_output_dir
 from shelfspark.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,6 +27,8 @@ END_ID = 2
 LONGEST_CONTEXT = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 GOOD_SCORE = 0.7
+# The pages have no time of capture; archives give them all this one.
+CAPTURE_DATE = "2026-01-01T00:00:00Z"
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
              ("block", "com/de/"))
@@ -118,3 +121,10 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's class of near-duplicates."""
     return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives and return what these say of each page."""
+    path = new_output_dir(spark, "web_archive")
+    warc.write_archives(read_table(spark, base_dir, "pages"), path, CAPTURE_DATE)
+    return warc.captured_pages(warc.assemble_captures(warc.read_records(spark, path)))
