@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm import url_filter, warc
 from shelfspark.llm.chat import conversation_digests, format_conversations, read_turns
+from shelfspark.llm.collocations import collocations
 from shelfspark.llm.exact_dedup import exact_duplicates
 from shelfspark.llm.licenses import scan_licenses
 from shelfspark.llm.mixing import mix_sources
@@ -128,3 +129,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_output_dir(spark, "web_archive")
     warc.write_archives(read_table(spark, base_dir, "pages"), path, CAPTURE_DATE)
     return warc.captured_pages(warc.assemble_captures(warc.read_records(spark, path)))
+
+
+def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of two or three words that hold together best in each language."""
+    return collocations(read_table(spark, base_dir, "documents"))
