@@ -128,7 +128,7 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all pages to web archives and return what these say of each page."""
     path = new_output_dir(spark, "web_archive")
     warc.write_archives(read_table(spark, base_dir, "pages"), path, CAPTURE_DATE)
-    return warc.captured_pages(warc.assemble_captures(warc.read_records(spark, path)))
+    return warc.captured_pages(warc.read_records(spark, path))
 
 
 def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def _unchunked(body: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, date: str, shortest_revisit: int = 0) -> None:
-    """Write the captured ``pages`` (``page_id``, ``url``, ``html``) as WARC files in the new folder ``path``.
+    """Write the captured ``pages`` (``page_id``, ``url``, ``html``) as compressed WARC files in the new folder ``path``.
 
     Every page gives three records that belong together: the request, the
     response and metadata, which holds its ``page_id``; request and metadata name
@@ -106,7 +106,7 @@ def write_archives(pages: DataFrame, path: str, date: str, shortest_revisit: int
         _record({"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", F.col("id")), **common,
                  "WARC-Concurrent-To": F.col("id"), "Content-Type": "application/warc-fields"},
                 F.concat(F.lit("page-id: "), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit("\r\n")))]
-    rows.select(F.concat_ws(GAP, *records)).write.option("lineSep", GAP).text(path)
+    rows.select(F.concat_ws(GAP, *records)).write.option("lineSep", GAP).text(path, compression="gzip")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -165,23 +165,27 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     return joined.select("capture_id", "request", "response", "metadata")
 
 
-def captured_pages(captures: DataFrame) -> DataFrame:
+def captured_pages(records: DataFrame) -> DataFrame:
     """What archives say of each page: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
 
     Size and digest are those of the stored payload; for a revisit, which has
     none, of the payload it refers to, as its own headers state them.
     ``refers_to`` is the ``page_id`` of the capture that a revisit refers to.
+    Payloads are measured before the records of a capture are joined, so that
+    they need not be shuffled.
     """
-    found = with_payload(captures.filter("response is not null").select(
-        "response.*", F.col("metadata.block").cast("string").alias("notes")))
     stored = F.col("type") == "response"
     told = F.regexp_extract("http", r"(?i)\r\nContent-Length:[ \t]*(\d+)", 1)
-    rows = found.select(
-        "id", F.regexp_extract("notes", r"(?m)^page-id: (-?\d+)", 1).alias("page"), F.col("refers_to").alias("stored_id"),
-        F.when(stored, F.octet_length("payload").cast("string")).otherwise(told).cast("long").alias("payload_bytes"),
-        F.when(stored, base32_sha1(F.col("payload"))).otherwise(F.regexp_replace("digest", "^sha1:", "")).alias("payload_digest"),
-        F.col("type").alias("record_type"))
-    rows = rows.withColumn("page_id", F.when(F.col("page") != "", F.col("page")).cast("long")).drop("page").checkpoint()
+    page = F.regexp_extract(F.col("block").cast("string"), r"(?m)^page-id: (-?\d+)", 1)
+    measured = with_payload(records).select(
+        "type", "id", "concurrent_to", "refers_to", F.when(F.col("type") == "metadata", page).alias("page"),
+        F.when(stored, F.octet_length("payload").cast("string")).when(F.col("type") == "revisit", told).alias("bytes"),
+        F.when(stored, base32_sha1(F.col("payload"))).otherwise(F.regexp_replace("digest", "^sha1:", "")).alias("digest"))
+    number = lambda name: F.when(F.col(name) != "", F.col(name)).cast("long")
+    rows = assemble_captures(measured).filter("response is not null").select(
+        "response.id", F.col("response.refers_to").alias("stored_id"), number("metadata.page").alias("page_id"),
+        number("response.bytes").alias("payload_bytes"), F.col("response.digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type")).checkpoint()
     # Many revisits may refer to one capture: it is looked up once.
     targets = rows.filter("stored_id is not null").select("stored_id").distinct()
     targets = targets.join(rows.select(F.col("id").alias("stored_id"), F.col("page_id").alias("refers_to")), "stored_id")

@@ -30,8 +30,7 @@ def archived(spark, tmp_path_factory):
 
 
 def test_pages_come_back(spark, archived):
-    captures = warc.assemble_captures(warc.read_records(spark, archived))
-    rows = warc.captured_pages(captures).collect()
+    rows = warc.captured_pages(warc.read_records(spark, archived)).collect()
     groups = defaultdict(list)
     for page, _, html in PAGES:
         groups[html or ""].append(page)
@@ -63,10 +62,10 @@ def test_captures_are_whole(spark, archived):
 def test_short_payloads_are_all_stored(spark, tmp_path):
     frame = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
     warc.write_archives(frame, str(tmp_path / "out"), DATE, shortest_revisit=3)
-    found = warc.captured_pages(warc.assemble_captures(warc.read_records(spark, str(tmp_path / "out")))).collect()
+    found = warc.captured_pages(warc.read_records(spark, str(tmp_path / "out"))).collect()
     assert sorted((r.page_id, r.refers_to) for r in found if r.refers_to) == [(3, 4)]
     warc.write_archives(frame.limit(0), str(tmp_path / "none"), DATE)
-    assert warc.captured_pages(warc.assemble_captures(warc.read_records(spark, str(tmp_path / "none")))).isEmpty()
+    assert warc.captured_pages(warc.read_records(spark, str(tmp_path / "none"))).isEmpty()
 
 
 def test_other_archives(spark, tmp_path):
