@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +79,29 @@ def listing_level(listings: DataFrame, aliases: DataFrame, dedup_key: str | None
     base = listings.select(*present) if dedup_key is not None else listings
     if dedup_key is not None:
         base = with_text_features(base)
-    distinct = dedup_rows(base, dedup_key)
+    return distinct_level(dedup_rows(base, dedup_key), aliases)
+
+
+def distinct_level(distinct: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Score and classify listing rows that are distinct already."""
     classified = classified_listings(scored_listings(distinct), aliases)
     return classified.drop("description", "total_sizes", "available_size", "mrp")
 
 
+def numbered_records(records: DataFrame, fields: Sequence[str], number: str) -> DataFrame:
+    """Records that differ in ``fields`` (NULLs equal), under their smallest ``number``, ready for ``distinct_level``.
+
+    Whole records are compared by a hash of their content, taken before the
+    description is reduced to a subcategory; so the shuffle carries narrow rows.
+    ``request_id`` is the number as text.
+    """
+    present = [c for c in LISTING_INPUT_COLUMNS if c in fields and c != "request_id"]
+    hashed = records.select(number, content_id(records.select(*fields)).alias("_content"), *present)
+    rows = with_text_features(hashed)
+    rows = rows.groupBy(*[c for c in rows.columns if c != number]).agg(F.min(number).alias(number))
+    return rows.withColumn("request_id", F.col(number).cast("string")).drop("_content")
+
+
 def with_text_features(rows: DataFrame) -> DataFrame:
     """Resolve the subcategory, the only rule reading the long description, and drop the description.
 

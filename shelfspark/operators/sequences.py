@@ -10,6 +10,56 @@ from pyspark.sql import functions as F
 from shelfspark.session import checkpoint_root
 
 
+def in_slices(df: DataFrame, key: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on (key, order) and add ``_slice``, the number of each row's range.
+
+    A hot key is thus cut into consecutive slices.  The result is checkpointed,
+    so the numbers stay fixed across the actions that read them, even when
+    executors are lost.
+    """
+    checkpoint_root(df.sparkSession)
+    columns = [F.col(c) for c in (key, *order)]
+    # Without an explicit count the range shuffle uses the session's width and AQE may merge
+    # adjacent small partitions, which keeps every slice a contiguous range of (key, order).
+    ranged = df.repartitionByRange(partitions, *columns) if partitions else df.repartitionByRange(*columns)
+    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def carry_forward(df: DataFrame, key: str, order: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Replace each NULL in ``value`` by the last value before it, in ``order``, of the same key.
+
+    Any number of rows may lie between.  A hot key stays split among tasks:
+    each slice fills its own rows, and what it cannot know comes from a table
+    with the last value of every slice.
+    """
+    sliced = in_slices(df, key, order, partitions)
+    at = F.struct(*[F.col(c) for c in order])
+    within = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.max_by(value, F.when(F.col(value).isNotNull(), at))
+    slices = sliced.groupBy("_slice", key).agg(known.alias("_known"))
+    slices = slices.select("_slice", key, F.last("_known", True).over(earlier).alias("_before"))
+    filled = sliced.withColumn(value, F.last(value, True).over(within)).join(slices, ["_slice", key])
+    return filled.withColumn(value, F.coalesce(value, "_before")).select(*df.columns)
+
+
+def running_sums(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Replace ``values`` by their running sums over the rows of each key, and add ``total_`` + v, the key's whole sum.
+
+    A hot key stays split among tasks, as in :func:`carry_forward`.
+    """
+    sliced = in_slices(df, key, order, partitions)
+    within = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    all_slices = Window.partitionBy(key)
+    earlier = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy("_slice", key).agg(*[F.sum(v).alias(v) for v in values])
+    slices = slices.select("_slice", key, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values],
+                           *[F.sum(v).over(all_slices).alias(f"total_{v}") for v in values])
+    summed = sliced.withColumns({v: F.sum(v).over(within) for v in values}).join(slices, ["_slice", key])
+    summed = summed.withColumns({v: F.col(v) + F.col(f"_before_{v}") for v in values})
+    return summed.select(*df.columns, *[f"total_{v}" for v in values])
+
+
 def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
                   partitions: int | None = None, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: the value of the previous row of the same key.
@@ -24,14 +74,8 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     The sliced table is checkpointed so the slice numbers stay fixed across
     the actions that read them, even when executors are lost.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     order_cols = [F.col(c) for c in order]
-    # Without an explicit count the range shuffle uses the session's width and AQE may merge
-    # adjacent small partitions, which keeps every slice a contiguous range of (key, order).
-    ranged = (df.repartitionByRange(partitions, F.col(key), *order_cols) if partitions
-              else df.repartitionByRange(F.col(key), *order_cols))
-    sliced = ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    sliced = in_slices(df, key, order, partitions)
 
     w = Window.partitionBy("_slice", key).orderBy(*order_cols)
     inner = sliced.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values})

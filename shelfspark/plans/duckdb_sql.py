@@ -481,3 +481,28 @@ per AS (
 SELECT retailer, category, count(*) AS n_listings, avg(n_sizes) AS avg_band_sizes,
   max(n_sizes) AS max_band_sizes
 FROM per GROUP BY retailer, category"""
+
+LISTING_HISTORY_SQL = r"""
+WITH counted AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(mrp), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(mrp) AS DOUBLE) END AS own_price
+  FROM listings
+  QUALIFY row_number() OVER (PARTITION BY listing_id, scraped_at ORDER BY loaded_at DESC, request_id DESC) = 1),
+priced AS (
+  SELECT *, last_value(own_price IGNORE NULLS) OVER (PARTITION BY listing_id ORDER BY scraped_at
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price
+  FROM counted),
+compared AS (
+  SELECT *, row(price, retailer, brand_name, product_name, description, color, total_sizes, category, subcategory) AS content,
+    lag(content) OVER w AS before, row_number() OVER w AS place
+  FROM priced WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at)),
+numbered AS (
+  SELECT *, CAST(sum(CASE WHEN place = 1 OR content IS DISTINCT FROM before THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY listing_id ORDER BY scraped_at) AS INT) AS version
+  FROM compared),
+versions AS (
+  SELECT listing_id, version, min(scraped_at) AS valid_from, count(*) AS n_fetches, arg_min(content, scraped_at) AS c
+  FROM numbered GROUP BY listing_id, version)
+SELECT listing_id, version, valid_from, lead(valid_from) OVER (PARTITION BY listing_id ORDER BY version) AS valid_to, n_fetches,
+  c[1] AS price, c[2] AS retailer, c[3] AS brand_name, c[4] AS product_name, c[5] AS description, c[6] AS color,
+  c[7] AS total_sizes, c[8] AS category, c[9] AS subcategory
+FROM versions"""

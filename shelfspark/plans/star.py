@@ -9,18 +9,18 @@ they agree on which row has which key.
 from __future__ import annotations
 
 import os
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import star as ST
-from shelfspark.operators.enrich import listing_level, size_level
+from shelfspark.operators.enrich import distinct_level, listing_level, numbered_records, size_level
 from shelfspark.operators.quality import null_profile
 from shelfspark.plans.catalog import size_share
+from shelfspark.presets import BRAND_ALIASES
 from shelfspark.session import new_output_dir
-from shelfspark.sources import tables
+from shelfspark.sources import landing, tables
 from shelfspark.sources.csv_star import STAR_TABLES, roundtrip_report, write_csv_tables
 
 STAR_BUILD_COLUMNS = (
@@ -31,6 +31,9 @@ STAR_BUILD_COLUMNS = (
     "Warning_Sanction",
 )
 
+# The same with the line that a record came from as its identity.
+JSON_CATALOG_COLUMNS = ("line_id", "size_pos", *STAR_BUILD_COLUMNS[2:6], "listing_id", *STAR_BUILD_COLUMNS[6:])
+
 ENTITY_STAR_COLUMNS = (
     "request_id", "size_pos", "sales_id", "product_id", "retailer_id", "size_id", "retailer",
     "brand_name", "sub_brand_name", "color", "product_name", "category", "subcategory", "size",
@@ -60,25 +63,21 @@ def _quality_reports(listings: DataFrame, listing_rows: DataFrame, out_dir: str)
     return profile.drop("_n_rows"), tables.write_parquet(audit, os.path.join(out_dir, "dedup_audit"))
 
 
-def run_catalog_job(spark: SparkSession, listings: DataFrame, aliases: DataFrame, out_dir: str,
-                    export_csv: bool = True, audited: bool = True) -> CatalogRun:
-    """Raw listings to a row-grain star schema stored under ``out_dir``.
+def build_star(listings: DataFrame, level: DataFrame, out_dir: str, export_csv: bool = True, audited: bool = True,
+               extra_columns: tuple[str, ...] = ()) -> CatalogRun:
+    """Classified listing rows (``level``) to a row-grain star schema stored under ``out_dir``.
 
-    Steps: NULL profile and row count of the raw input (one scan); copies
-    removed and listings classified (stored); sizes exploded and filtered
-    (stored); keys assigned (stored, bucketed on the key); four CSV folders
-    written from the keyed table; dedup audit from the stored counts.
+    Steps: NULL profile and row count of the raw ``listings`` (one scan); the
+    classified rows stored; sizes exploded and filtered (stored); keys assigned
+    (stored); four CSV folders written from the keyed table; dedup audit from the
+    stored counts.  Numbering is the only step that shuffles whole size rows.
     The profile reads every column; without ``audited`` there is none, nor an
     audit, and only the columns that the star needs are read.
     """
-    listing_rows = tables.write_parquet(listing_level(listings, aliases), os.path.join(out_dir, "listing_level"))
+    listing_rows = tables.write_parquet(level, os.path.join(out_dir, "listing_level"))
     profile, audit = _quality_reports(listings, listing_rows, out_dir) if audited else (None, None)
-
-    enriched = tables.write_parquet(size_level(listing_rows), os.path.join(out_dir, "listings_enriched"))
-    keyed_plan = ST.row_grain_keys(enriched)
-    buckets = tables.stored_buckets(spark, enriched.count())
-    keyed = tables.write_bucketed(keyed_plan, os.path.join(out_dir, "keyed"),
-                                  f"catalog_keyed_{uuid.uuid4().hex[:12]}", "row_key", buckets)
+    enriched = tables.write_parquet(size_level(listing_rows, extra_columns), os.path.join(out_dir, "listings_enriched"))
+    keyed = tables.write_parquet(ST.row_grain_keys(enriched), os.path.join(out_dir, "keyed"))
     star = ST.row_grain_tables(keyed)
     run = CatalogRun(out_dir, profile, audit, enriched, keyed, star)
     if export_csv:
@@ -86,6 +85,33 @@ def run_catalog_job(spark: SparkSession, listings: DataFrame, aliases: DataFrame
     return run
 
 
+def run_catalog_job(spark: SparkSession, listings: DataFrame, aliases: DataFrame, out_dir: str,
+                    export_csv: bool = True, audited: bool = True) -> CatalogRun:
+    """Raw listings, copies removed, to a row-grain star schema stored under ``out_dir``; see :func:`build_star`."""
+    return build_star(listings, listing_level(listings, aliases), out_dir, export_csv, audited)
+
+
+def run_json_catalog(spark: SparkSession, lines: DataFrame, out_dir: str, aliases: DataFrame | None = None) -> CatalogRun:
+    """Landing JSON ``lines`` to a row-grain star schema and its four CSV folders under ``out_dir``.
+
+    Lines that are no JSON object are kept apart in ``out_dir/ingest``.  Records
+    equal in every field count once, under their smallest ``line_id``.  Without
+    ``aliases``, brands are looked up in the built-in dictionary.
+    """
+    accepted, _ = landing.store_ingest(lines, os.path.join(out_dir, "ingest"))
+    if aliases is None:
+        aliases = spark.createDataFrame(BRAND_ALIASES, "alias_key string, brand_name string, sub_brand_name string")
+    fields = [name for name, _ in landing.LISTING_RECORD_FIELDS]
+    level = distinct_level(numbered_records(accepted, fields, "line_id"), aliases)
+    return build_star(accepted.select(*fields), level, out_dir, extra_columns=("line_id",))
+
+
+def json_catalog_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The batch job from landing JSON lines to CSV tables, with the built-in brand dictionary; returns the keyed rows."""
+    run = run_json_catalog(spark, tables.listing_json(spark, base_dir), new_output_dir(spark, "json_catalog"))
+    return run.keyed.select(*JSON_CATALOG_COLUMNS)
+
+
 def _run(spark: SparkSession, base_dir: str, export_csv: bool = True, audited: bool = False) -> CatalogRun:
     return run_catalog_job(spark, tables.listings(spark, base_dir), tables.brand_aliases(spark, base_dir),
                            new_output_dir(spark, "catalog"), export_csv, audited)

@@ -99,6 +99,11 @@ def listing_json_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return accepted
 
 
+def drop_field_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields of the JSON drop with the types they come in, to see missing, new and changed ones before the merge."""
+    return landing.field_types(tables.listing_json(spark, base_dir))
+
+
 def upsert_drop(spark: SparkSession, state: DataFrame, accepted: DataFrame, path: str,
                 table_name: str | None = None) -> DataFrame:
     """Merge accepted drop records into ``state``, storing the result as the next state version.

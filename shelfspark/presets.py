@@ -112,3 +112,31 @@ SANCTIONED_SEGMENT = "Extra Large"
 
 # Review counts above this are implausible and become NULL.
 MAX_REVIEW_COUNT = 1_000_000
+
+# Brands by trimmed, lower-case spelling: (spelling, brand, sub-brand or '').
+BRAND_ALIASES: tuple[tuple[str, str, str], ...] = (
+    ("victoria's secret", "Victoria's Secret", ""),
+    ("victoria's secret pink", "Victoria's Secret", "Pink"),
+    ("us topshop", "Topshop", "Us Top Shop"),
+    ("calvin klein", "Calvin Klein", ""),
+    ("hanky panky", "Hanky Panky", ""),
+    ("b.tempt'd by wacoal", "Wacoal", "b.tempt'd"),
+    ("wacoal", "Wacoal", ""),
+    ("vanity fair", "Vanity Fair", ""),
+    ("calvin klein modern cotton", "Calvin Klein", "Modern Cotton"),
+    ("calvin klein performance", "Calvin Klein", "Performance"),
+    ("b.tempt'd", "Wacoal", "b.tempt'd"),
+    ("nordstrom lingerie", "Nordstrom", ""),
+    ("hankypanky", "Hanky Panky", ""),
+    ("calvin-klein", "Calvin Klein", ""),
+    ("b-temptd", "Wacoal", "b-temptd"),
+    ("hanky-panky", "Hanky Panky", ""),
+    ("victorias-secret", "Victoria's Secret", ""),
+    ("s", "Wacoal", ""),
+    ("ref=w_bl_sl_l_b_ap_web_2603426011?ie=utf8&node=2603426011&field-lbr_brands_browse-bin=wacoal", "Wacoal", ""),
+    ("ref=w_bl_sl_l_ap_ap_web_2586685011?ie=utf8&node=2586685011&field-lbr_brands_browse-bin=calvin+klein", "Calvin Klein", ""),
+    ("ref=w_bl_sl_l_b_ap_web_2586451011?ie=utf8&node=2586451011&field-lbr_brands_browse-bin=b.tempt%27d", "Wacoal", "b-temptd"),
+    ("lucky-brand", "Lucky Brand", "Lucky-Brand"),
+    ("aerie", "American Eagle", "Aerie"),
+    ("aeo", "American Eagle", "Aeo"),
+)
