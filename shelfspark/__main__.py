@@ -14,10 +14,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from shelfspark.plans import catalog, discovery, history, reports, star, state
+from shelfspark.plans import catalog, discovery, history, refresh, reports, star, state
 from shelfspark.sources import landing, tables
 
-_JOB_MODULES = (catalog, star, state, history, reports, discovery)
+_JOB_MODULES = (catalog, star, refresh, state, history, reports, discovery)
 
 
 def find_job(name: str):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import broadcast_if_small
+from shelfspark.session import checkpoint_root
 
 # Target rows per numbering bucket: one sort task handles about this many rows.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -57,6 +58,21 @@ def number_entities(df: DataFrame, entity_cols: Sequence[str], key: str,
     return dense_keys(df.select(*entity_cols).distinct(), entity_cols, key, rows_per_bucket)
 
 
+def new_entities(df: DataFrame, dim: DataFrame, entity_cols: Sequence[str], key: str,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The distinct tuples of ``entity_cols`` that ``dim`` lacks, numbered on from its greatest ``key``.
+
+    Keys already handed out never change, and without gaps the next ones follow.
+    NULLs count as equal values.
+    """
+    known = dim.select(*[F.col(f"`{c}`").alias(f"_dim_{i}") for i, c in enumerate(entity_cols)])
+    same = [F.col(f"`{c}`").eqNullSafe(F.col(f"_dim_{i}")) for i, c in enumerate(entity_cols)]
+    checkpoint_root(df.sparkSession)
+    fresh = df.select(*entity_cols).distinct().join(broadcast_if_small(known), same, "left_anti").checkpoint()
+    last = dim.agg(F.max(key)).first()[0] or 0
+    return dense_keys(fresh, entity_cols, key, rows_per_bucket).withColumn(key, F.col(key) + F.lit(last))
+
+
 def attach_key(df: DataFrame, dim: DataFrame, entity_cols: Sequence[str], key: str) -> DataFrame:
     """Add the dimension's ``key`` to every row of ``df`` by a null-safe equi-join on ``entity_cols``.
 

@@ -25,33 +25,40 @@ def _read_or_none(df: DataFrame, path: str):
 
 def upsert_into(batch: DataFrame, table_path: str, staging_path: str, keys: Sequence[str],
                 buckets: int) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` and insert the new ones.
+    """Replace the rows of ``keys`` present in ``batch`` and insert the new ones; a key may have several rows.
 
     The table is partitioned by a hash bucket of the keys.  Only buckets the
     batch touches are read (partition pruning), merged, written to
     ``staging_path`` and swapped in with a dynamic partition overwrite, so a
-    micro-batch costs the size of its buckets, not of the whole table.
+    micro-batch costs the size of its buckets, not of the whole table.  The
+    batch is stored first and so computed once.
     Replaying the same batch (after a failure) gives the same table.
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    fresh = batch.withColumns({BUCKET_COLUMN: bucket, BUCKETS_COLUMN: F.lit(buckets)})
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(staging_path, name)
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    fresh = stored(batch.withColumns({BUCKET_COLUMN: bucket, BUCKETS_COLUMN: F.lit(buckets)}), "batch")
     touched = [r[0] for r in fresh.select(BUCKET_COLUMN).distinct().collect()]
     if not touched:
         return
     current = _read_or_none(batch, table_path)
     if current is not None:
         # Keys are placed by hash modulo the bucket count: another count would miss old rows.
-        stored = current.select(BUCKETS_COLUMN).limit(1).collect()
-        if stored and stored[0][0] != buckets:
-            raise ValueError(f"table at {table_path} uses {stored[0][0]} buckets, not {buckets}")
+        known = current.select(BUCKETS_COLUMN).limit(1).collect()
+        if known and known[0][0] != buckets:
+            raise ValueError(f"table at {table_path} uses {known[0][0]} buckets, not {buckets}")
         kept = (current.filter(F.col(BUCKET_COLUMN).isin(touched))
                        .join(fresh.select(*keys), list(keys), "left_anti"))
         merged = kept.unionByName(fresh.select(*current.columns))
     else:
         merged = fresh
-    merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    # One task writes a bucket, so that it has one file.
+    staged = stored(merged.repartition(F.col(BUCKET_COLUMN)), "merged")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET_COLUMN).parquet(table_path))
 
