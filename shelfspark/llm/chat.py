@@ -57,19 +57,25 @@ def turn_windows(turns: Iterable[Turn], budget: int, history: int) -> Iterator[t
     conversation's opening system turn, if there is one, and with the longest
     run of turns before its first new one that has at most ``history`` tokens
     and leaves that turn its room; prefix sums of the window's tokens tell where
-    this run begins.  A turn too long for any window has one to itself, after
-    the opening turn.  Only one window is held at a time.
+    this run begins.  The opening turn is left out where the new turn does not fit
+    behind it, and is never repeated if it takes more than half of the budget.  So
+    only a turn that is itself too long makes a window too long, and that window
+    has no other turn.  Only one window is held at a time.
     """
     opening: list[Turn] | None = None
     window: list[Turn] = []
-    sums, repeated = [0], 0
+    sums, repeated, led = [0], 0, 0
     for turn in turns:
         if len(window) > repeated and sums[-1] + turn.tokens > budget:
             yield window, repeated
             if opening is None:
                 opening = [t for t in window[:1] if t.role == "system"]
-            room = min(history, budget - turn.tokens - sum(t.tokens for t in opening))
-            window = opening + window[max(len(opening), bisect_left(sums, sums[-1] - room)):]
+                led = len(opening)
+            length = sum(t.tokens for t in opening)
+            kept = opening if 2 * length <= budget and length + turn.tokens <= budget else []
+            room = min(history, budget - turn.tokens - sum(t.tokens for t in kept))
+            window = kept + window[max(led, bisect_left(sums, sums[-1] - room)):]
+            led = len(kept)
             sums, repeated = [0, *accumulate(t.tokens for t in window)], len(window)
         window.append(turn)
         sums.append(sums[-1] + turn.tokens)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 from array import array
 
-# Distinct pieces of text kept with their ids in each Python process (about 150 bytes each).
+# Distinct pieces of text kept with their ids in each Python process (about 150 bytes each, 700 at most).
 MAX_CACHED_PIECES = 1_000_000
+# Longer pieces, such as lines in scripts without blanks, are not kept.
+LONGEST_CACHED_PIECE = 64
 # The first capital whose lower case is more than one letter; those before it stay whole words.
 LATIN_END = "\u0130"
 
@@ -98,6 +100,9 @@ class PieceEncoder:
                 new = list({w for w in words if w not in ids})
                 ids.update(zip(new, (array("I", found).tobytes() for found in self.encode_pieces(new))))
                 out.append(b"".join([ids[w] for w in words]))
+                for w in new:
+                    if len(w) > LONGEST_CACHED_PIECE:
+                        del ids[w]
         return out
 
 
