@@ -47,7 +47,7 @@ def split_labelled(state: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def learned_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Category predicted from name and description for every latest-state listing."""
+    """Category predicted from the product name for every latest-state listing."""
     state = latest_state(tables.listings(spark, base_dir), ("product_name", "category"))
     training, _ = split_labelled(state)
     model = category_model(training)
