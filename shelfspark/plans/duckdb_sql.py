@@ -506,3 +506,50 @@ SELECT listing_id, version, valid_from, lead(valid_from) OVER (PARTITION BY list
   c[1] AS price, c[2] AS retailer, c[3] AS brand_name, c[4] AS product_name, c[5] AS description, c[6] AS color,
   c[7] AS total_sizes, c[8] AS category, c[9] AS subcategory
 FROM versions"""
+
+SIZE_SURVIVAL_SQL = f"""
+WITH counted AS (
+  SELECT listing_id, scraped_at, list_distinct(list_transform(coalesce(regexp_split_to_array(available_size, ',\\s*'), []),
+                                                              lambda t: {_CLEAN})) AS stocked
+  FROM listings
+  QUALIFY row_number() OVER (PARTITION BY listing_id, scraped_at ORDER BY loaded_at DESC, request_id DESC) = 1),
+placed AS (
+  SELECT *, row_number() OVER w AS place, lead(scraped_at) OVER w AS next_at
+  FROM counted WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at)),
+stock AS (SELECT * EXCLUDE stocked, unnest(stocked) AS size FROM placed),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY listing_id, size ORDER BY place) AS run FROM stock WHERE size <> ''),
+spells AS (
+  SELECT size, min(scraped_at) AS started, max(scraped_at) AS seen, arg_max(coalesce(next_at, TIMESTAMPTZ 'infinity'), place) AS gone
+  FROM runs GROUP BY listing_id, size, run),
+grouped AS (
+  SELECT *, TRY_CAST(regexp_extract(size, '(\\d+)', 1) AS INTEGER) AS size_number, isfinite(gone) AS sold_out,
+    CAST(ceil((epoch_us(CASE WHEN isfinite(gone) THEN gone ELSE seen END) - epoch_us(started)) / 86400000000) AS INT) AS days
+  FROM spells),
+kept AS (SELECT {_size_group_sql()} AS size_group, days, sold_out FROM grouped WHERE NOT {_non_band_sql()}),
+ends AS (
+  SELECT e.size_group, e.days, count(*) AS n_at_risk, count(*) FILTER (k.sold_out AND k.days = e.days) AS n_sold_out
+  FROM (SELECT DISTINCT size_group, days FROM kept WHERE sold_out) e JOIN kept k ON k.size_group = e.size_group AND k.days >= e.days
+  WHERE e.size_group <> '{presets.UNKNOWN_SIZE_GROUP}' GROUP BY ALL)
+SELECT *, product(1 - n_sold_out / n_at_risk) OVER (PARTITION BY size_group ORDER BY days) AS survival FROM ends"""
+
+DAILY_STOCK_SNAPSHOT_SQL = _with(ENRICHED_CTE + """,
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)), max(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)),
+                                     INTERVAL 1 DAY)) AS DATE) AS snapshot_date FROM listings),
+seen AS (
+  SELECT snapshot_date, request_id FROM days JOIN d ON CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) <= snapshot_date
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, listing_id ORDER BY scraped_at DESC, loaded_at DESC, request_id DESC) = 1)""", """
+SELECT snapshot_date, retailer, size_group, count(DISTINCT listing_id) AS n_listings, count(*) AS n_sizes,
+  CAST(sum(is_available) AS BIGINT) AS n_available, sum(is_available) / count(*) AS share_available
+FROM seen JOIN enriched USING (request_id) GROUP BY ALL""")
+
+PRICE_CUT_CHECK_SQL = f"""
+WITH priced AS (
+  SELECT *, row_number() OVER w AS place, lag(price) OVER w AS old_price, lead(scraped_at) OVER w AS next_at
+  FROM (SELECT DISTINCT listing_id, request_id, scraped_at, {_PRICE} AS price FROM listings) WHERE price IS NOT NULL
+  WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at, request_id)),
+cuts AS (
+  SELECT c.request_id, c.listing_id, c.scraped_at, c.old_price, c.price AS new_price, min(p.price) AS prior_low
+  FROM priced c JOIN priced p ON p.listing_id = c.listing_id AND p.place < c.place AND p.next_at > c.scraped_at - INTERVAL 720 HOUR
+  WHERE c.price < c.old_price GROUP BY ALL)
+SELECT *, CASE WHEN prior_low <> 0 THEN 100.0 * (prior_low - new_price) / prior_low END AS real_pct FROM cuts"""
