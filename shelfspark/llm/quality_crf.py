@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.llm.shingles import in_groups
+
 # Labelled documents that the field is trained on, at most; chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 4000
+# Lines that these have together, at most, where every 250 characters count as one more.
+TRAINING_LINES = 500_000
 STEPS = 150
 SYMBOLS = re.compile(r"[#*$%&|<>@{}=\\^~_]")
 # Where each measure of a line is cut into steps; a line has one feature for each step it reaches.
@@ -32,27 +37,45 @@ def line_measures(line: str) -> tuple[float, ...]:
 
 
 class Lines:
-    """The lines of many texts as features, with those of the lines before and after.
+    """The features of the lines of many texts, one byte each.
 
-    Lines without words are left out; a text that has no others is one line.
+    Lines without words are left out; a text that has no others is one line.  A
+    line is judged by its own features and those of the lines before and after.
     """
 
     def __init__(self, texts: list[str]):
-        measures, self.counts, sizes = [], np.zeros(len(texts), np.int64), []
+        self.counts, sizes, tables = np.zeros(len(texts), np.int64), [], []
         for k, text in enumerate(texts):
             lines = [x for x in text.split("\n") if x and not x.isspace()] or [""]
             self.counts[k] = len(lines)
-            sizes += map(len, lines)
-            measures += map(line_measures, lines)
-        table = np.array(measures, float).reshape(-1, len(CUTS))
-        own = np.concatenate([np.ones((len(table), 1))] + [
-            table[:, k, None] >= np.array(cuts) for k, cuts in enumerate(CUTS.values())], axis=1).astype(np.float32)
+            sizes.append(np.fromiter(map(len, lines), float, len(lines)))
+            table = np.fromiter(chain.from_iterable(map(line_measures, lines)), float, len(lines) * len(CUTS)).reshape(-1, len(CUTS))
+            tables.append(np.concatenate([np.ones((len(lines), 1), bool)] + [
+                table[:, m, None] >= np.array(cuts) for m, cuts in enumerate(CUTS.values())], axis=1))
+        self.features = np.concatenate(tables or [np.ones((0, N_FEATURES), bool)])
         self.starts = np.cumsum(self.counts) - self.counts
-        before, after = np.roll(own, 1, 0), np.roll(own, -1, 0)
-        before[self.starts] = 0
-        after[self.starts + self.counts - 1] = 0
-        self.features = np.concatenate([own, before, after], 1)
-        self.sizes = np.maximum(1, np.array(sizes, float))
+        self.sizes = np.maximum(1, np.concatenate(sizes or [np.zeros(0)]))
+
+    def of_line_before(self, values: np.ndarray) -> np.ndarray:
+        """For each line the value of the line before it, 0 for a text's first."""
+        values = np.roll(values, 1)
+        values[self.starts] = 0
+        return values
+
+    def of_line_after(self, values: np.ndarray) -> np.ndarray:
+        values = np.roll(values, -1)
+        values[self.starts + self.counts - 1] = 0
+        return values
+
+    def good_alone(self, weights: np.ndarray) -> np.ndarray:
+        """Each line's probability of being good by its features, whatever the labels around it."""
+        own, before, after = (self.features @ w.astype(np.float32) for w in weights.reshape(3, -1))
+        total = own + self.of_line_before(before) + self.of_line_after(after)
+        return 1 / (1 + np.exp(-np.clip(total.astype(float), -30, 30)))
+
+    def slope(self, errors: np.ndarray) -> np.ndarray:
+        """How the sum of the lines' ``errors`` changes with each weight."""
+        return np.concatenate([e @ self.features for e in (errors, self.of_line_after(errors), self.of_line_before(errors))])
 
     def marginals(self, weights: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each line's probability of being good, and each text's expected number of label pairs.
@@ -60,7 +83,7 @@ class Lines:
         Forward and backward passes run over all texts at once, longest first,
         so the texts that still have a line at some place are the first ones.
         """
-        good = 1 / (1 + np.exp(-np.clip(self.features @ weights, -30, 30)))
+        good = self.good_alone(weights)
         emit, pair = np.stack([1 - good, good], 1), np.exp(links)
         order = np.argsort(-self.counts, kind="stable")
         starts, counts = self.starts[order], self.counts[order]
@@ -85,10 +108,36 @@ class Lines:
 
     def scores(self, weights: np.ndarray, links: np.ndarray) -> np.ndarray:
         """Each text's share of good lines, by length."""
-        good, _ = self.marginals(weights, links)
+        alone = self.good_alone(weights)
+        good = np.concatenate([smoothed(alone[a:a + n].tolist(), links) for a, n in zip(self.starts, self.counts)])
         return np.add.reduceat(good * self.sizes, self.starts) / np.add.reduceat(self.sizes, self.starts)
 
 
+def smoothed(alone: list[float], links: np.ndarray) -> list[float]:
+    """The probability of being good of each line of one text, given all its lines.
+
+    The same as ``Lines.marginals``, which is made for many texts of like
+    length; this takes a text of a million lines as fast as as many short ones.
+    """
+    (bad_bad, bad_good), (good_bad, good_good) = np.exp(links).tolist()
+    state, forward = 0.5, []
+    for k, own in enumerate(alone):
+        if k:
+            good = (state * good_good + (1 - state) * bad_good) * own
+            state = good / (good + (state * good_bad + (1 - state) * bad_bad) * (1 - own))
+        else:
+            state = own
+        forward.append(state)
+    ahead = 0.5
+    for k in range(len(alone) - 1, -1, -1):
+        own, good = alone[k], forward[k] * ahead
+        forward[k] = good / (good + (1 - forward[k]) * (1 - ahead))
+        good, bad = own * ahead, (1 - own) * (1 - ahead)
+        good, bad = good_good * good + good_bad * bad, bad_good * good + bad_bad * bad
+        ahead = good / (good + bad)
+    return forward
+
+
 def fit(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the features and of the four pairs of labels, by gradient ascent (Adam).
 
@@ -99,11 +148,11 @@ def fit(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     label, per_line = np.repeat(labels, lines.counts), np.repeat(share, lines.counts)
     seen = np.zeros((len(texts), 2, 2))
     seen[np.arange(len(texts)), labels, labels] = lines.counts - 1
-    values = np.zeros(lines.features.shape[1] + 4)
+    values = np.zeros(3 * N_FEATURES + 4)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         good, pairs = lines.marginals(values[:-4], values[-4:].reshape(2, 2))
-        slope = np.concatenate([((label - good) * per_line) @ lines.features,
+        slope = np.concatenate([lines.slope((label - good) * per_line),
                                 ((seen - pairs) * share[:, None, None]).sum(0).ravel()]) / len(texts) - 1e-4 * values
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         values = values + 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -115,12 +164,18 @@ def train_quality_field(docs: DataFrame, labels: DataFrame,
     """Train the field on documents with a label: ``labels`` has ``doc_id`` and ``quality`` (0 or 1).
 
     At most ``most`` labelled documents are used, those whose ids have the
-    smallest hashes; one task reads them.  Labels that are NULL or without a
-    document are left out.  Without any, all texts score one half.
+    smallest hashes, and of these as many as have ``TRAINING_LINES`` together;
+    one task reads them.  A document with over a hundredth of that is left out,
+    so that no long one takes the place of all others.  Labels that are NULL or
+    without a document are left out.  Without any, all texts score one half.
     """
     chosen = (labels.filter("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
                     .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    cost = F.regexp_count("text", F.lit("\n")) + 1 + F.length("text") / 250
+    rows = rows.withColumn("lines", cost).filter(F.col("lines") <= TRAINING_LINES / 100)
+    together = F.sum("lines").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "text"))
+    rows = rows.withColumn("lines", together).filter(F.col("lines") <= TRAINING_LINES)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, found = [], []
@@ -137,6 +192,12 @@ def train_quality_field(docs: DataFrame, labels: DataFrame,
     return values[:-4], values[-4:].reshape(2, 2)
 
 
+def _scores(column: pa.Array, field: tuple[np.ndarray, np.ndarray]) -> list[float]:
+    """Scores of all texts of a column, taken in groups of limited length."""
+    texts = [t or "" for t in column.to_pylist()]
+    return [float(s) for a, b in in_groups(texts) for s in Lines(texts[a:b]).scores(*field)]
+
+
 def score_quality(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``doc_id`` and ``score``: how much of each whole text is good, from 0 to 1.
 
@@ -147,10 +208,8 @@ def score_quality(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> Data
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, len(batch), 500):
-                texts = [t.as_py() or "" for t in batch.column(1)[a:a + 500]]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:a + 500], pa.array(Lines(texts).scores(*field))],
-                                                 names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), field), pa.float64())],
+                                             names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score, "doc_id long, score double")
@@ -162,9 +221,6 @@ def keep_good(docs: DataFrame, field: tuple[np.ndarray, np.ndarray], least: floa
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, len(batch), 500):
-                part = batch.slice(a, 500)
-                good = Lines([t.as_py() or "" for t in part.column(at)]).scores(*field) >= least
-                yield part.filter(pa.array(good))
+            yield batch.filter(pa.array([score >= least for score in _scores(batch.column(at), field)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
