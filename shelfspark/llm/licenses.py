@@ -174,6 +174,20 @@ def _best_of_each_place(found: Column) -> Column:
         F.exists(kept, lambda k: overlap(k, m) & ~equal(k, m)), kept).otherwise(F.concat(kept, F.array(m))))
 
 
+def _number_of_places(text: Column, passages: Column) -> Column:
+    """How often the passages stand in the text; where one holds another, only the longer counts."""
+    start = F.struct(text.alias("rest"), F.lit(0).cast("long").alias("n"))
+
+    def take(state, passage):
+        rest = F.replace(state["rest"], passage, F.lit("\n"))
+        found = (F.length(state["rest"]) - F.length(rest)) / (F.length(passage) - 1)
+        return F.struct(rest.alias("rest"), (state["n"] + found.cast("long")).alias("n"))
+
+    longest_first = F.transform(F.array_sort(F.transform(F.array_distinct(passages), lambda p: F.struct(
+        (-F.length(p)).alias("size"), p.alias("passage")))), lambda p: p["passage"])
+    return F.aggregate(longest_first, start, take)["n"]
+
+
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] | None = None, dice: float = DICE) -> DataFrame:
     """Licence notices and texts in every document: ``doc_id``, ``license``, ``dice``, ``passage``, ``n_passages``.
 
@@ -223,8 +237,11 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] |
     start, common = F.position("passage", "text"), F.size(F.array_intersect("own", "wanted"))
     match = F.struct(F.struct((-common).alias("common"), (-F.col("dice")).alias("d")).alias("rank"), "passage", "license",
                      start.alias("start"), (start + F.length("passage")).alias("end"))
-    found = scored.groupBy("doc_id", F.xxhash64("text").alias("text")).agg(F.array_sort(F.collect_set(match)).alias("found"))
-    places = found.select("doc_id", F.explode(_best_of_each_place(F.col("found"))).alias("m"))
-    best = F.min(F.struct("m.rank.d", "m.passage"))
-    return (places.groupBy("doc_id", "m.license").agg(best.alias("best"), F.count(F.lit(1)).alias("n_passages"))
+    found = scored.groupBy("doc_id", F.xxhash64("text").alias("text_id")).agg(
+        F.array_sort(F.collect_set(match)).alias("found"), F.any_value("text").alias("text"))
+    places = found.select("doc_id", "text_id", "text", F.explode(_best_of_each_place(F.col("found"))).alias("m"))
+    places = places.groupBy("doc_id", "text_id", "m.license").agg(
+        F.min(F.struct("m.rank.d", "m.passage")).alias("best"), F.collect_set("m.passage").alias("passages"), F.any_value("text").alias("text"))
+    places = places.withColumn("n", _number_of_places(F.col("text"), F.col("passages")))
+    return (places.groupBy("doc_id", "license").agg(F.min("best").alias("best"), F.sum("n").alias("n_passages"))
                   .select("doc_id", "license", (-F.col("best.d")).alias("dice"), "best.passage", "n_passages"))
