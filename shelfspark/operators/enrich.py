@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators import availability as A
 from shelfspark.operators import sizes as Z
 from shelfspark.operators import taxonomy as T
+from shelfspark.operators.keys import dense_keys
 from shelfspark.operators.quality import dedup_rows, require_columns
 
 # Columns of the enriched table, in order.
@@ -32,6 +33,9 @@ LISTING_INPUT_COLUMNS = (
     "total_sizes", "available_size", "mrp", "rating", "review_count", "category", "subcategory",
 )
 
+# Listing rows, each with its sizes in an array, that one task numbers.
+LISTINGS_PER_BUCKET = 200_000
+
 
 def content_id(df: DataFrame):
     """Column: SHA-256 of the whole row as JSON (NULLs kept), equal exactly for equal rows."""
@@ -122,6 +126,31 @@ def size_level(listing_rows: DataFrame, extra_columns: tuple[str, ...] = ()) ->
     return rows.select(*ENRICHED_COLUMNS, *extra_columns)
 
 
+def with_kept_sizes(listing_rows: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Listing rows with their sizes that :func:`size_level` keeps in one array, ``_sizes``, ready to be stored."""
+    own = [c for c in ENRICHED_COLUMNS if c not in (*Z.ENTRY_COLUMNS, "Warning_Sanction")]
+    return listing_rows.select(*own, *extra_columns, Z.kept_size_entries().alias("_sizes"))
+
+
+def numbered_sizes(listing_rows: DataFrame, listings_per_bucket: int = LISTINGS_PER_BUCKET) -> DataFrame:
+    """The stored ``with_kept_sizes`` rows that have sizes, with the first of their sizes' numbers in ``_first``.
+
+    Size rows are numbered 1..N before they become rows: each listing row takes
+    one number for each of its sizes.  So numbering shuffles listing rows only,
+    which are several times fewer.
+    """
+    sized = listing_rows.withColumn("_n_sizes", F.size("_sizes")).filter("_n_sizes > 0")
+    return dense_keys(sized, ("request_id",), "_first", listings_per_bucket, width="_n_sizes").drop("_n_sizes")
+
+
+def numbered_size_level(numbered: DataFrame, key: str = "row_key", extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of :func:`size_level` from ``numbered_sizes`` rows, with their numbers in ``key``."""
+    entries = F.transform("_sizes", lambda e, i: F.struct(
+        *[e[name].alias(name) for name in Z.ENTRY_COLUMNS], (F.col("_first") + i).alias(key)))
+    rows = numbered.select(*[c for c in numbered.columns if c not in ("_sizes", "_first")], F.inline(entries))
+    return A.with_segment_sanction(rows).select(*ENRICHED_COLUMNS, *extra_columns, key)
+
+
 def enrich_listings(listings: DataFrame, aliases: DataFrame, dedup_key: str | None = "request_id",
                     extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Raw listings to the enriched listing-size table.

@@ -18,9 +18,12 @@ MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def dense_keys(df: DataFrame, order_cols: Sequence[str], key: str = "row_key",
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, width: str | None = None) -> DataFrame:
     """Add ``key`` numbering the rows 1..N, the same on every run over the same rows.
 
+    With ``width``, a column of whole numbers, each row takes that many numbers
+    in a row, and ``key`` is its first one.
+
     ``order_cols`` must identify each row.  A global ``row_number()`` would
     sort everything in one task; instead rows are hashed on ``order_cols``
     into ``ceil(N / rows_per_bucket)`` buckets, each bucket is numbered by a
@@ -34,15 +37,19 @@ def dense_keys(df: DataFrame, order_cols: Sequence[str], key: str = "row_key",
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     with_bucket = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int"))
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    taken = F.lit(1) if width is None else F.col(width)
+    counts = with_bucket.groupBy("_bucket").agg(F.sum(taken).alias("_n"))
     # One row per bucket: the running sum is over ceil(N / rows_per_bucket) rows, not over the data.
     offsets = counts.select(
         "_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
     # The offsets table has exactly `buckets` rows, so its size is known without counting it.
     if buckets <= MAX_BROADCAST_BUCKETS:
         offsets = F.broadcast(offsets)
-    numbered = with_bucket.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols)))
+    order = Window.partitionBy("_bucket").orderBy(*cols)
+    place = F.row_number().over(order)
+    if width is not None:
+        place = F.sum(taken).over(order.rowsBetween(Window.unboundedPreceding, 0)) - taken + 1
+    numbered = with_bucket.withColumn("_rn", place)
     keyed = numbered.join(offsets, "_bucket")
     return keyed.withColumn(key, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_bucket", "_rn", "_offset")
 

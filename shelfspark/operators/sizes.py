@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType
 from shelfspark import presets
 from shelfspark.functions import sizes as S
 
+# What the star and the enriched table take from an offered size.
+ENTRY_COLUMNS = ("size_pos", "size", "size_number", "size_letter", "size_group", "is_available")
+
 
 def _as_token_array(df: DataFrame, name: str):
     """Split a text size list; an array column passes through unchanged."""
@@ -83,8 +86,20 @@ def exclude_category_sizes(df: DataFrame, size: str = "size", category: str = "c
     Comparison is case-sensitive.  With a NULL category and an excluded size
     the test is unknown and the row is dropped, as SQL three-valued logic says.
     """
-    drop = F.col(size).isin(list(sizes)) & F.col(category).isin(list(categories))
-    return df.filter(~drop)
+    return df.filter(~is_excluded(F.col(size), F.col(category), sizes, categories))
+
+
+def is_excluded(size, category, sizes: Sequence[str] = presets.BRA_EXCLUDED_SIZES,
+                categories: Sequence[str] = presets.BRA_CATEGORIES):
+    """Column: whether ``size`` is excluded for ``category``; unknown for an excluded size without a category."""
+    return size.isin(list(sizes)) & category.isin(list(categories))
+
+
+def kept_size_entries(offered: str = "offered_sizes", available: str = "available_sizes", category: str = "category"):
+    """Column: the entries of :func:`size_entries` that pass the size filter and the exclusions of their category."""
+    kept = F.filter(size_entries(offered, available), lambda e: (
+        ~e["_non_band"] & (e["size_group"] != presets.UNKNOWN_SIZE_GROUP) & ~is_excluded(e["size"], F.col(category))))
+    return F.transform(kept, lambda e: F.struct(*[e[name].alias(name) for name in ENTRY_COLUMNS]))
 
 
 def non_band_fate(size: str = "size", group: str = "size_group"):

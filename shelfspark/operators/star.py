@@ -29,8 +29,11 @@ KEY_COLUMNS = ("sales_id", "product_id", "retailer_id", "size_id")
 
 
 def row_grain_keys(enriched: DataFrame, identity=ROW_IDENTITY) -> DataFrame:
-    """Row grain: one key per enriched row, and all four keys equal on a row."""
-    keyed = dense_keys(enriched, identity, "row_key")
+    """Row grain: one key per enriched row, and all four keys equal on a row.
+
+    Rows that have a ``row_key`` already keep it.
+    """
+    keyed = enriched if "row_key" in enriched.columns else dense_keys(enriched, identity, "row_key")
     return keyed.withColumns({k: F.col("row_key") for k in KEY_COLUMNS})
 
 

@@ -1,9 +1,9 @@
 """The catalog batch job and the star-schema jobs built on it.
 
 The job reads the raw listings twice (NULL profile; deduplicate and
-classify) and stores each stage once: listing level, enriched sizes, keyed
-rows.  The four CSV folders are projections of one stored keyed table, so
-they agree on which row has which key.
+classify) and stores each stage once: listing level, then size rows with
+their key.  The four CSV folders are projections of that one stored table,
+so they agree on which row has which key.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import star as ST
-from shelfspark.operators.enrich import distinct_level, listing_level, numbered_records, size_level
+from shelfspark.operators.enrich import (distinct_level, listing_level, numbered_records, numbered_size_level, numbered_sizes,
+                                         size_level, with_kept_sizes)
 from shelfspark.operators.quality import null_profile
 from shelfspark.plans.catalog import size_share
 from shelfspark.presets import BRAND_ALIASES
@@ -68,16 +69,18 @@ def build_star(listings: DataFrame, level: DataFrame, out_dir: str, export_csv:
     """Classified listing rows (``level``) to a row-grain star schema stored under ``out_dir``.
 
     Steps: NULL profile and row count of the raw ``listings`` (one scan); the
-    classified rows stored; sizes exploded and filtered (stored); keys assigned
-    (stored); four CSV folders written from the keyed table; dedup audit from the
-    stored counts.  Numbering is the only step that shuffles whole size rows.
+    classified rows stored with the sizes that pass the filters; keys assigned;
+    sizes exploded (stored with their key, which all four tables share); four CSV
+    folders written from that table; dedup audit from the stored counts.  No step
+    shuffles size rows: they are numbered while they are still listing rows.
     The profile reads every column; without ``audited`` there is none, nor an
     audit, and only the columns that the star needs are read.
     """
-    listing_rows = tables.write_parquet(level, os.path.join(out_dir, "listing_level"))
+    listing_rows = tables.write_parquet(with_kept_sizes(level, extra_columns), os.path.join(out_dir, "listing_level"))
     profile, audit = _quality_reports(listings, listing_rows, out_dir) if audited else (None, None)
-    enriched = tables.write_parquet(size_level(listing_rows, extra_columns), os.path.join(out_dir, "listings_enriched"))
-    keyed = tables.write_parquet(ST.row_grain_keys(enriched), os.path.join(out_dir, "keyed"))
+    sizes = numbered_size_level(numbered_sizes(listing_rows), extra_columns=extra_columns)
+    stored = tables.write_parquet(sizes, os.path.join(out_dir, "listings_enriched"))
+    enriched, keyed = stored.drop("row_key"), ST.row_grain_keys(stored)
     star = ST.row_grain_tables(keyed)
     run = CatalogRun(out_dir, profile, audit, enriched, keyed, star)
     if export_csv:

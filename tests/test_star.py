@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shelfspark.operators import enrich
 from shelfspark.operators.keys import dense_keys
 from shelfspark.plans import duckdb_sql as Q
 from shelfspark.plans import star as P
@@ -111,3 +112,21 @@ def test_csv_keeps_line_breaks_tabs_and_quotes(spark, tmp_path):
     assert [r.n_mismatch for r in csv_star.roundtrip_report(spark, {"dim_product": table}, paths).collect()] == [0]
     header = spark.read.text(paths["dim_product"]).first()[0]
     assert header == "product_key,product_name"
+
+
+def _above_generate(df) -> str:
+    """The part of the plan that runs on size rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan
+    return plan[:plan.index("Generate")]
+
+
+def test_sizes_are_numbered_before_they_become_rows(spark, sf0001, tmp_path):
+    level = enrich.listing_level(tables.listings(spark, sf0001), tables.brand_aliases(spark, sf0001))
+    stored = tables.write_parquet(enrich.with_kept_sizes(level), str(tmp_path / "level"))
+    rows = enrich.numbered_size_level(enrich.numbered_sizes(stored, listings_per_bucket=40))
+    assert "Exchange" not in _above_generate(rows)
+    got = rows.collect()
+    assert sorted(r.row_key for r in got) == list(range(1, len(got) + 1))
+    want = enrich.size_level(level)
+    assert rows.drop("row_key").exceptAll(want).isEmpty() and want.count() == len(got) > 0
