@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.enrich import numbered_size_level, numbered_sizes
 from shelfspark.operators.keys import attach_key, dense_keys, number_entities
 
 # Table columns, in output order.
@@ -61,6 +62,30 @@ def entity_grain_keys(enriched: DataFrame, identity=ROW_IDENTITY,
     return keyed, dims
 
 
+def listing_entity_keys(listing_rows: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Entity grain from stored ``with_kept_sizes`` rows: the rows of :func:`entity_grain_keys`, its dimensions stored.
+
+    Products and retailers are attached to the listing rows, before these
+    become size rows: a product's key depends on the size only by whether it is
+    available, so a listing row takes both keys.  Only the sizes themselves,
+    of which there are few, are looked up for every size row.
+    """
+    sized = listing_rows.filter(F.size("_sizes") > 0)
+    own = [c for c in PRODUCT_ENTITY if c != "is_available"]
+    stock = F.array_distinct(F.transform("_sizes", lambda e: e["is_available"]))
+    found = (("dim_product", sized.select(*own, F.explode(stock).alias("is_available")), PRODUCT_ENTITY, "product_id", DIM_PRODUCT_COLUMNS),
+             ("dim_retailer", sized, RETAILER_ENTITY, "retailer_id", DIM_RETAILER_COLUMNS),
+             ("dim_size", sized.select(F.inline("_sizes")), SIZE_ENTITY, "size_id", DIM_SIZE_COLUMNS))
+    product, retailer, size = (store(number_entities(rows, entity, key).select(*columns), name)
+                               for name, rows, entity, key, columns in found)
+    keys = F.map_from_entries(F.collect_list(F.struct("is_available", "product_id")))
+    keyed = attach_key(numbered_sizes(listing_rows), product.groupBy(*own).agg(keys.alias("_products")), own, "_products")
+    keyed = attach_key(keyed, retailer, RETAILER_ENTITY, "retailer_id")
+    rows = numbered_size_level(keyed, "sales_id", ("_products", "retailer_id"))
+    rows = rows.withColumn("product_id", F.col("_products")[F.col("is_available")]).drop("_products")
+    return attach_key(rows, size, SIZE_ENTITY, "size_id")
+
+
 def fact_table(keyed: DataFrame) -> DataFrame:
     """Fact rows: keys and measures; ``sales_amount`` is the list price, not a sale."""
     return keyed.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import star as ST
 from shelfspark.operators.enrich import (distinct_level, listing_level, numbered_records, numbered_size_level, numbered_sizes,
-                                         size_level, with_kept_sizes)
+                                         with_kept_sizes)
 from shelfspark.operators.quality import null_profile
 from shelfspark.plans.catalog import size_share
 from shelfspark.presets import BRAND_ALIASES
@@ -215,11 +215,10 @@ def catalog_entity_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Star schema in entity grain, stored as four tables; returns the rows denormalised."""
     out_dir = new_output_dir(spark, "catalog_entity")
     listing_rows = tables.write_parquet(
-        listing_level(tables.listings(spark, base_dir), tables.brand_aliases(spark, base_dir)),
+        with_kept_sizes(listing_level(tables.listings(spark, base_dir), tables.brand_aliases(spark, base_dir))),
         os.path.join(out_dir, "listing_level"))
-    enriched = tables.write_parquet(size_level(listing_rows), os.path.join(out_dir, "listings_enriched"))
-    keyed, _ = ST.entity_grain_keys(
-        enriched, store=lambda df, name: tables.write_parquet(df, os.path.join(out_dir, name)))
+    keyed = ST.listing_entity_keys(
+        listing_rows, store=lambda df, name: tables.write_parquet(df, os.path.join(out_dir, name)))
     keyed = tables.write_parquet(keyed, os.path.join(out_dir, "keyed"))
     tables.write_parquet(ST.fact_table(keyed), os.path.join(out_dir, "fact_product_sales"))
     return keyed.select(*ENTITY_STAR_COLUMNS)

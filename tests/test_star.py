@@ -130,3 +130,14 @@ def test_sizes_are_numbered_before_they_become_rows(spark, sf0001, tmp_path):
     assert sorted(r.row_key for r in got) == list(range(1, len(got) + 1))
     want = enrich.size_level(level)
     assert rows.drop("row_key").exceptAll(want).isEmpty() and want.count() == len(got) > 0
+
+
+def test_only_sizes_are_looked_up_for_size_rows(spark, sf0001, tmp_path):
+    level = enrich.listing_level(tables.listings(spark, sf0001), tables.brand_aliases(spark, sf0001))
+    stored = tables.write_parquet(enrich.with_kept_sizes(level), str(tmp_path / "level"))
+    rows = P.ST.listing_entity_keys(stored, lambda df, name: tables.write_parquet(df, str(tmp_path / name)))
+    assert _above_generate(rows).count("Join") == 1
+    for name, cols, key in (("dim_product", P.ST.PRODUCT_ENTITY, "product_id"), ("dim_retailer", P.ST.RETAILER_ENTITY, "retailer_id")):
+        found = rows.select(*cols, key).distinct()
+        stored_dim = spark.read.parquet(str(tmp_path / name)).select(*cols, key)
+        assert found.exceptAll(stored_dim).isEmpty() and found.count() == stored_dim.count()
