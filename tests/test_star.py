@@ -141,3 +141,12 @@ def test_only_sizes_are_looked_up_for_size_rows(spark, sf0001, tmp_path):
         found = rows.select(*cols, key).distinct()
         stored_dim = spark.read.parquet(str(tmp_path / name)).select(*cols, key)
         assert found.exceptAll(stored_dim).isEmpty() and found.count() == stored_dim.count()
+
+
+def test_equal_rows_are_compared_without_a_shuffle_of_rows(spark, monkeypatch):
+    rows = [(1, None, "a"), (1, None, "a"), (1, "a", None), (2, "b", "c"), (None, None, None)]
+    table = lambda r: spark.createDataFrame(r, "k long, v string, w string")
+    assert csv_star.n_unmatched(table(rows[:4]), table([*rows[1:], (3, "x", "y")])) == (4, 5, 1)
+    assert csv_star.n_unmatched(table([(1, "a", None)]), table([(1, None, "a")])) == (1, 1, 1)
+    monkeypatch.setattr(type(table(rows)), "exceptAll", None)
+    assert csv_star.n_unmatched(table(rows), table(rows[::-1])) == (5, 5, 0)
