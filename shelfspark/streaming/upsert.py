@@ -54,12 +54,12 @@ def upsert_into(batch: DataFrame, table_path: str, staging_path: str, keys: Sequ
             raise ValueError(f"table at {table_path} uses {known[0][0]} buckets, not {buckets}")
         kept = (current.filter(F.col(BUCKET_COLUMN).isin(touched))
                        .join(fresh.select(*keys), list(keys), "left_anti"))
-        merged = kept.unionByName(fresh.select(*current.columns))
+        # The table can't be read and replaced at once.
+        merged = stored(kept.unionByName(fresh.select(*current.columns)).repartition(F.col(BUCKET_COLUMN)), "merged")
     else:
-        merged = fresh
+        merged = fresh.repartition(F.col(BUCKET_COLUMN))
     # One task writes a bucket, so that it has one file.
-    staged = stored(merged.repartition(F.col(BUCKET_COLUMN)), "merged")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET_COLUMN).parquet(table_path))
 
 

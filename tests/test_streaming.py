@@ -66,3 +66,10 @@ def test_upsert_replay_is_idempotent(spark, tmp_path):
     assert [(r.k, r.v) for r in once] == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
     with pytest.raises(ValueError):
         upsert_into(second, table, batch_staging(root, 2), ["k"], buckets=3)
+
+
+def test_first_upsert_writes_the_table_once(spark, tmp_path):
+    from shelfspark.streaming.upsert import read_table, upsert_into
+
+    upsert_into(spark.range(50), str(tmp_path / "table"), str(tmp_path / "staging"), ["id"], buckets=3)
+    assert os.listdir(tmp_path / "staging") == ["batch"] and read_table(spark, str(tmp_path / "table")).count() == 50
