@@ -68,25 +68,24 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     identify a row).  A window partitioned only by ``key`` would put every
     row of a hot key into one task.  Instead the rows are range-partitioned
     on (key, order), so a hot key is cut into consecutive slices held by
-    different tasks; the window runs per (slice, key); and the first row of
-    each slice takes its predecessor from the last row of the previous
-    slice of that key, found over a table with one row per slice and key.
+    different tasks, and the window runs per (slice, key).  As slices are
+    consecutive, only the first key of a slice can have begun in an earlier
+    one; its first row there takes its predecessor from the last row of the
+    slice before, out of a table with one row per slice.
     The sliced table is checkpointed so the slice numbers stay fixed across
     the actions that read them, even when executors are lost.
     """
     order_cols = [F.col(c) for c in order]
     sliced = in_slices(df, key, order, partitions)
 
+    last = F.max_by(F.struct(F.col(key).alias("_key"), F.struct(*values).alias("_values")), F.struct(key, *order_cols))
+    before = sliced.groupBy("_slice").agg(last.alias("_last"))
+    before = before.select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_before"))
+
     w = Window.partitionBy("_slice", key).orderBy(*order_cols)
-    inner = sliced.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values})
-    inner = inner.withColumn("_head", F.row_number().over(w) == 1)
-
-    tail = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order_cols))
-    slices = sliced.groupBy("_slice", key).agg(tail.alias("_tail"))
-    boundary = slices.withColumn(
-        "_before", F.lag("_tail").over(Window.partitionBy(key).orderBy("_slice"))).drop("_tail")
-
-    heads = inner.filter("_head").join(boundary, ["_slice", key], "left")
-    heads = heads.withColumns({f"{prefix}{v}": F.col(f"_before.{v}") for v in values}).drop("_before")
-    rest = inner.filter(~F.col("_head"))
-    return heads.unionByName(rest).drop("_slice", "_head")
+    inner = sliced.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values} | {"_head": F.row_number().over(w) == 1})
+    continued = F.col("_head") & F.col("_before._key").eqNullSafe(F.col(key))
+    rows = inner.join(F.broadcast(before), "_slice")
+    rows = rows.withColumns({f"{prefix}{v}": F.when(continued, F.col(f"_before._values.{v}")).otherwise(F.col(f"{prefix}{v}"))
+                             for v in values})
+    return rows.drop("_slice", "_head", "_before")

@@ -92,3 +92,12 @@ def test_wide_lookups_are_not_broadcast(spark):
     hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
     assert hinted(broadcast_if_small(rows)) and hinted(broadcast_if_small(rows.limit(0)))
     assert not hinted(broadcast_if_small(rows, max_bytes=5000))
+
+
+def test_previous_values_take_one_pass_over_the_slices(spark):
+    """Keys that span several slices, one of them NULL, and keys that begin inside a slice."""
+    rows = [(k, n, n * 10) for k, size in ((None, 40), ("a", 200), ("b", 3), ("c", 150), ("d", 1)) for n in range(size)]
+    df = spark.createDataFrame(rows, "k string, at long, v long").repartition(5)
+    seq = S.with_previous(df, "k", ("at",), ("v",), partitions=9)
+    assert "Union" not in _plan(seq)
+    assert {(r.k, r.at): r.prev_v for r in seq.collect()} == {(k, n): v - 10 if n else None for k, n, v in rows}
