@@ -22,6 +22,8 @@ from shelfspark.session import checkpoint_root
 FILTER_BITS = 26
 # A task aggregates this many n-grams at a time before it hands them to the shuffle.
 GRAMS_IN_HAND = 4_000_000
+# Rows whose texts are copied out of a batch together.
+ROWS_AT_ONCE = 500
 # Phrases are ranked in this many slices of a language before the best of each are ranked together.
 SLICES = 64
 NO_LANG = "und"
@@ -106,11 +108,11 @@ def _passes(table: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str], list[bytes]]]:
-    """Row numbers, languages and texts, some megabytes at a time."""
-    for batch in batches:
+    """Row numbers, languages and texts, about a megabyte at a time; only these are copied out of a batch."""
+    for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
         rows, langs = batch.column(0).to_numpy(), batch.column(1).to_pylist()
         bodies = [b or b"" for b in batch.column(2).cast(pa.binary()).to_pylist()]
-        for a, b in in_groups(bodies):
+        for a, b in in_groups(bodies, 1 << 20):
             yield rows[a:b], langs[a:b], bodies[a:b]
 
 
@@ -122,19 +124,25 @@ def count_grams(texts: DataFrame, size: int, shorter: Broadcast | None, bits: in
     whose two parts of one word less pass that filter.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        held: list[list[np.ndarray]] = [[], [], [], []]
+
+        def column(k: int) -> np.ndarray:
+            whole = np.concatenate(held[k])
+            held[k].clear()
+            return whole
 
         def summed() -> pa.RecordBatch:
-            prints, checks, rows, at = (np.concatenate(x) for x in zip(*held))
-            held.clear()
+            # One column after the other, so that no two are in memory twice.
+            prints = column(0)
             # Where phrases share a fingerprint, their rows may alternate; the shuffle adds them up all the same.
             order = np.argsort(prints)
-            prints, checks = prints[order], checks[order]
+            prints = prints[order]
+            checks = column(1)[order]
             first = np.flatnonzero(np.concatenate([[True], (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])]))
-            chosen = order[first]
+            chosen, checks = order[first], checks[first].astype(np.int64)
             return pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (prints[first].view(np.int64), np.diff(np.append(first, len(prints))).astype(np.int32),
-                                       rows[chosen], at[chosen].astype(np.int32), checks[first])], names=["fingerprint", "n", "row", "at", "check"])
+                                       column(2)[chosen], column(3)[chosen], checks)], names=["fingerprint", "n", "row", "at", "check"])
 
         for rows, langs, bodies in _groups(batches):
             words = Words(bodies, langs, bits)
@@ -147,10 +155,12 @@ def count_grams(texts: DataFrame, size: int, shorter: Broadcast | None, bits: in
                 at, prints, checks = at[keep], prints[keep], checks[keep]
             if len(at):
                 text = words.text[at]
-                held.append((prints, checks, rows[text], words.starts[at] - words.bounds[text]))
-            if sum(len(h[0]) for h in held) >= GRAMS_IN_HAND:
+                places = (words.starts[at] - words.bounds[text]).astype(np.int32)
+                for parts, part in zip(held, (prints, checks.astype(np.uint32), rows[text], places)):
+                    parts.append(part)
+            if sum(map(len, held[0])) >= GRAMS_IN_HAND:
                 yield summed()
-        if held:
+        if held[0]:
             yield summed()
 
     # Tasks have already added up equal n-grams; shuffled as they are, their rows are smaller than an aggregate's.
