@@ -33,8 +33,9 @@ LISTING_INPUT_COLUMNS = (
     "total_sizes", "available_size", "mrp", "rating", "review_count", "category", "subcategory",
 )
 
-# Listing rows, each with its sizes in an array, that one task numbers.
-LISTINGS_PER_BUCKET = 200_000
+# Listing rows that are numbered as one group. They are wide, as each has its sizes in an array, and a task
+# takes one group or several; large groups that fall to one task would not fit in its memory.
+LISTINGS_PER_BUCKET = 10_000
 
 
 def content_id(df: DataFrame):

@@ -132,6 +132,17 @@ def test_sizes_are_numbered_before_they_become_rows(spark, sf0001, tmp_path):
     assert rows.drop("row_key").exceptAll(want).isEmpty() and want.count() == len(got) > 0
 
 
+def test_wide_listing_rows_are_numbered_in_small_groups(spark):
+    sizes = F.array_repeat(F.lit("M"), F.pmod("id", F.lit(3)).cast("int"))
+    rows = spark.range(30_000).select(F.col("id").cast("string").alias("request_id"), sizes.alias("_sizes"))
+    numbered = enrich.numbered_sizes(rows)
+    # 20,000 of the rows have sizes.
+    assert "42), 2)" in numbered._jdf.queryExecution().optimizedPlan().toString()
+    taken = sorted((r._first, len(r._sizes)) for r in numbered.collect())
+    assert len(taken) == 20_000 and taken[0][0] == 1
+    assert all(first + n == following for (first, n), (following, _) in zip(taken, taken[1:]))
+
+
 def test_only_sizes_are_looked_up_for_size_rows(spark, sf0001, tmp_path):
     level = enrich.listing_level(tables.listings(spark, sf0001), tables.brand_aliases(spark, sf0001))
     stored = tables.write_parquet(enrich.with_kept_sizes(level), str(tmp_path / "level"))
