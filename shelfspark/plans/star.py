@@ -194,6 +194,18 @@ def bra_feature_share_report(star: dict[str, DataFrame], category: str = "Bras")
     return size_share(joined.select("subcategory"), "subcategory")
 
 
+def dealt_by_key(star: dict[str, DataFrame], dim: str, key: str) -> dict[str, DataFrame]:
+    """A row-grain star whose fact table and ``dim`` are dealt out by ``key`` for their join.
+
+    Every row has its own key, so shares are even.  Their number follows the
+    number of rows: keys take few bytes, and shares cut by bytes would hold more
+    rows than a task can sort in memory.
+    """
+    fact = star["fact_product_sales"]
+    shares = tables.stored_buckets(fact.sparkSession, fact.count())
+    return star | {name: star[name].repartition(shares, key) for name in ("fact_product_sales", dim)}
+
+
 def size_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of inventory rows in each size group, from the star schema."""
     return size_mix_report(_run(spark, base_dir, export_csv=False).tables)
@@ -201,12 +213,13 @@ def size_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retailer_sanctions(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
     """Extra Large Sanction and Warning rows per retailer."""
-    return retailer_sanctions_report(_run(spark, base_dir, export_csv=False).tables, category)
+    star = dealt_by_key(_run(spark, base_dir, export_csv=False).tables, "dim_retailer", "retailer_id")
+    return retailer_sanctions_report(star, category)
 
 
 def bra_feature_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each subcategory among size rows of category Bras."""
-    return bra_feature_share_report(_run(spark, base_dir, export_csv=False).tables)
+    return bra_feature_share_report(dealt_by_key(_run(spark, base_dir, export_csv=False).tables, "dim_product", "product_id"))
 
 
 # ---------------------------------------------------------------- entity grain

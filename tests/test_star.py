@@ -143,6 +143,15 @@ def test_wide_listing_rows_are_numbered_in_small_groups(spark):
     assert all(first + n == following for (first, n), (following, _) in zip(taken, taken[1:]))
 
 
+def test_report_joins_take_as_many_tasks_as_the_rows_need(spark):
+    keyed = spark.range(1_000_000).select(F.col("id").alias("retailer_id"), F.lit("Warning").alias("Warning_Sanction"),
+                                          F.col("id").alias("product_id"), F.lit("A").alias("retailer"))
+    star = {"fact_product_sales": keyed.drop("retailer"), "dim_retailer": keyed.select("retailer", "retailer_id")}
+    report = P.retailer_sanctions_report(P.dealt_by_key(star, "dim_retailer", "retailer_id"))
+    assert report._jdf.queryExecution().executedPlan().toString().count(", 5), REPARTITION_BY_NUM") == 2
+    assert [tuple(r) for r in report.collect()] == [("A", 0, 1_000_000)]
+
+
 def test_only_sizes_are_looked_up_for_size_rows(spark, sf0001, tmp_path):
     level = enrich.listing_level(tables.listings(spark, sf0001), tables.brand_aliases(spark, sf0001))
     stored = tables.write_parquet(enrich.with_kept_sizes(level), str(tmp_path / "level"))
