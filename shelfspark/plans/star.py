@@ -208,7 +208,7 @@ def dealt_by_key(star: dict[str, DataFrame], dim: str, key: str) -> dict[str, Da
 
 def size_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of inventory rows in each size group, from the star schema."""
-    return size_mix_report(_run(spark, base_dir, export_csv=False).tables)
+    return size_mix_report(dealt_by_key(_run(spark, base_dir, export_csv=False).tables, "dim_size", "size_id"))
 
 
 def retailer_sanctions(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
