@@ -84,7 +84,10 @@ def run_fetch_sessions(stream: DataFrame, table_dir: str, checkpoint_dir: str, m
     # Rows exactly at the watermark are late for Spark, hence the second.
     counted = counted.withWatermark("scraped_at", f"{max_delay_days * 86_400 + 1} seconds")
     counted = counted.dropDuplicates(["request_id", "scraped_at"])
-    fetches = counted.select("listing_id", "scraped_at", F.unix_micros("scraped_at").alias("at"))
+    # Each listing's columns are turned into pandas by themselves, which is much slower for timestamps than for whole
+    # numbers. The metadata marks the event time, without which the state could not expire.
+    at = F.unix_micros("scraped_at").alias("at", metadata=counted.schema["scraped_at"].metadata)
+    fetches = counted.select("listing_id", at)
     changes = fetches.groupBy("listing_id").applyInPandasWithState(
         _session_changes(max_gap_days * MICROS_PER_DAY), CHANGES_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 

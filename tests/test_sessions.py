@@ -55,6 +55,31 @@ def test_sessions_do_not_depend_on_batches(spark, tmp_path, batches):
     assert kept == sum(end + timedelta(days=7) >= newest - timedelta(days=21, seconds=1) for end in ends.values()) < len(ends)
 
 
+def test_the_stateful_step_gets_whole_numbers_only(spark, tmp_path, monkeypatch):
+    """Made-up fetches of two listings; a timestamp column would be converted for each listing anew."""
+    session_changes = sessions._session_changes
+
+    def checked_changes(max_gap):
+        step = session_changes(max_gap)
+
+        def checked(key, batches, state):
+            batches = list(batches)
+            if not state.hasTimedOut:
+                assert {str(kind) for batch in batches for kind in batch.dtypes} == {"int64"}
+            yield from step(key, iter(batches), state)
+
+        return checked
+
+    monkeypatch.setattr(sessions, "_session_changes", checked_changes)
+    rows = [(listing, f"r{listing}-{day}", START + timedelta(days=day), START + timedelta(days=day))
+            for listing in (1, 2) for day in (0, 3, 40)]
+    landing, table, checkpoint = (str(tmp_path / p) for p in ("landing", "table", "checkpoint"))
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(landing)
+    stream = jobs.listing_stream(spark, landing, spark.createDataFrame([], SCHEMA).schema)
+    sessions.run_fetch_sessions(stream, table, checkpoint, buckets=2)
+    assert sorted(tuple(r) for r in sessions.fetch_sessions_table(spark, table).collect()) == expected(rows)
+
+
 def test_sessions_of_unordered_moments():
     assert sessions.sessions_of(np.array([30, 1, 5, 12, 1]), 7) == [(1, 12, 4), (30, 30, 1)]
     assert sessions.sessions_of(np.array([], "int64"), 7) == []
